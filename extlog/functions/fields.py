@@ -6,6 +6,8 @@ them for reports without ever failing on a malformed value.
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -89,3 +91,16 @@ def ipv4_number(value) -> Column:
         in_range = in_range & (o <= 255)
     number = octets[0] * 16777216 + octets[1] * 65536 + octets[2] * 256 + octets[3]
     return F.when(ok & F.coalesce(in_range, F.lit(False)), number)
+
+
+
+def _nfc_batch(s):
+    return s.map(lambda v: None if v is None else unicodedata.normalize("NFC", v))
+
+
+_nfc_udf = F.pandas_udf(_nfc_batch, "string")
+
+
+def nfc(value) -> Column:
+    """Unicode NFC normal form of a string (Arrow-batched; use on distinct values)."""
+    return _nfc_udf(_col(value))
