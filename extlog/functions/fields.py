@@ -98,9 +98,6 @@ def _nfc_batch(s):
     return s.map(lambda v: None if v is None else unicodedata.normalize("NFC", v))
 
 
-_nfc_udf = F.pandas_udf(_nfc_batch, "string")
-
-
 def nfc(value) -> Column:
     """Unicode NFC normal form of a string (Arrow-batched; use on distinct values)."""
-    return _nfc_udf(_col(value))
+    return F.pandas_udf(_nfc_batch, "string")(_col(value))
