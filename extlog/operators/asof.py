@@ -83,3 +83,32 @@ def latest_before(
         out_value, F.lit(None).cast(vtype)
     )
     return probe(rows.where(F.col(needs))).unionByName(rest)
+
+
+def previous_row(
+    df: DataFrame, key: str, pos: str, cols: list[str], *, prefix: str = "previous_", bucket_size: int = 65536
+) -> DataFrame:
+    """Add ``prefix + c`` for ``pos`` and each of ``cols``: the row of the same key just before this one.
+
+    A plain ``lag`` over a window partitioned by key would send a whole key (a
+    whole log file) to one task.  Rows are instead ordered inside
+    (key, position bucket) partitions; the first row of a bucket takes the last
+    row of the nearest earlier bucket, found from a per-bucket summary that is
+    tiny next to the rows.
+    """
+    b = F.floor(F.col(pos) / bucket_size).cast("long")
+    d = df.withColumn("_b", b)
+    take = [pos, *cols]
+    w = Window.partitionBy(key, "_b").orderBy(pos)
+    for c in take:
+        d = d.withColumn(prefix + c, F.lag(c).over(w))
+    summary = d.groupBy(key, "_b").agg(F.max(F.struct(*[F.col(c) for c in take])).alias("_last"))
+    carry = summary.withColumn(
+        "_carry", F.last("_last").over(Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1))
+    ).select(key, "_b", "_carry")
+    side = SizedSide(carry)
+    d = d.join(side.hinted(), [key, "_b"], "left")
+    first = F.col(prefix + pos).isNull()
+    for c in take:
+        d = d.withColumn(prefix + c, F.when(first, F.col("_carry")[c]).otherwise(F.col(prefix + c)))
+    return d.drop("_b", "_carry")

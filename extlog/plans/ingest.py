@@ -66,6 +66,10 @@ class Collection:
             self._entries = rc.entries(self.lines, self.headers, keep=keep)
         return self._entries
 
+    def entries_with(self, *keep: str) -> DataFrame:
+        """Entries keeping extra columns of the parse (``values``, ``field_count``, ``line``, ...)."""
+        return rc.entries(self.lines, self.headers, keep=keep)
+
     def valid(self) -> DataFrame:
         """Valid records only."""
         return self.entries.where(F.col("datetime").isNotNull())
