@@ -15,6 +15,7 @@ from ..functions import timeparse as tp
 from ..operators import headers as hd
 from ..operators import records as rc
 from ..sources import collection as col
+from ..sources import files as fl
 
 
 def _lines(spark: SparkSession, tables_dir: str, **opts) -> DataFrame:
@@ -122,3 +123,25 @@ def scan_all_layouts(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = rc.entries(lines, heads, keep=())
     counts = heads.select("file_id", F.coalesce(F.size("fields"), F.lit(0)).cast("int").alias("field_count"))
     return out.join(counts, "file_id").select("file_id", "line_no", "datetime", "log", "field_count")
+
+
+def scan_log_files(spark: SparkSession, paths, log_servers: DataFrame, *, zone: str | None = "UTC",
+                   with_date_field: bool | None = False, id_column: str = "file_id") -> DataFrame:
+    """Entries of log files stored as text, plain or compressed, one folder per server.
+
+    Files sit under ``server_id=<id>/<id_column>=<id>/`` folders; each is read
+    with its server's separator.  ``zone`` and ``with_date_field`` apply to all
+    files (``None`` takes each server's own setting).  Large plain files are read
+    in parallel pieces; no record depends on another piece except through its
+    file's header.
+    """
+    lines = fl.text_lines(spark, paths, id_column=id_column).withColumn("file_id", F.col("file_id").cast("bigint"))
+    lines = col.with_options(lines, log_servers, zone=zone, with_date_field=with_date_field)
+    return rc.entries(lines, keep=()).select("file_id", "line_no", "datetime", "log")
+
+
+def selected_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Client, request and response fields of every scanned entry, by exact name; absent ones null."""
+    names = ("c-ip", "cs-method", "cs-uri-stem", "sc-status", "sc-bytes", "time-taken")
+    entries = rc.entries(_scan(spark, tables_dir, None), keep=())
+    return entries.select("file_id", "line_no", "datetime", *[rc.field(n).alias(n) for n in names])
