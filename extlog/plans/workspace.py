@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -31,3 +31,16 @@ def shared_root(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, *parts: str) -> str:
     """A sub-folder of the shared root for one job's tables and state."""
     return os.path.join(shared_root(spark), "extlog", *parts)
+
+
+def materialized(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder and read back, its lineage cut.
+
+    Used for small intermediate tables that several later stages read, so their
+    plan is run once and survives the loss of executors.
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(os.path.join(shared_root(spark), "rdd"))
+    return df.checkpoint(eager=True)
