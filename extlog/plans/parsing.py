@@ -23,6 +23,20 @@ def _lines(spark: SparkSession, tables_dir: str, **opts) -> DataFrame:
     return col.with_options(lines, col.table(spark, tables_dir, "log_servers"), **opts)
 
 
+# Data lines stated in SQL over the raw log_lines table, for tests: each (file_id, line_no) once,
+# a byte-order mark (U+FEFF) removed from line 1, lines starting with '#' dropped.
+DATA_LINES_SQL = """
+WITH cleaned AS (
+    SELECT DISTINCT file_id, line_no,
+           CASE WHEN line_no = 1 AND starts_with(line, chr(65279)) THEN substr(line, 2) ELSE line END AS line
+    FROM log_lines
+)
+SELECT file_id, line_no, line
+FROM cleaned
+WHERE NOT starts_with(line, '#')
+"""
+
+
 def data_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every delivery's non-directive lines, blank lines kept."""
     lines = col.distinct_lines(col.table(spark, tables_dir, "log_lines"))

@@ -22,6 +22,38 @@ from ..sources import collection as col
 from .ingest import Collection
 
 
+# The manifest reconciliation stated in SQL over the raw log_files and log_lines tables, as an
+# independent statement of the same result for tests.  A delivery is superseded when a later one
+# (by landed_at, then file_id) shares its path.
+MANIFEST_RECONCILE_SQL = """
+WITH per_line AS (
+    SELECT file_id, line_no, count(*) AS n
+    FROM log_lines
+    GROUP BY file_id, line_no
+), per_file AS (
+    SELECT file_id, count(*) AS received, sum(n - 1) AS copies
+    FROM per_line
+    GROUP BY file_id
+), ranked AS (
+    SELECT f.*,
+           row_number() OVER (PARTITION BY path ORDER BY landed_at DESC NULLS LAST, file_id DESC) AS pick
+    FROM log_files f
+)
+SELECT r.file_id, r.path, r.server_id, r.line_count,
+       CAST(coalesce(p.received, 0) AS BIGINT) AS received,
+       CAST(coalesce(p.copies, 0) AS BIGINT) AS copies,
+       CASE
+           WHEN coalesce(p.received, 0) = 0 THEN 'empty'
+           WHEN r.pick > 1 THEN 'superseded'
+           WHEN p.received < r.line_count THEN 'truncated'
+           WHEN p.received > r.line_count THEN 'overfull'
+           ELSE 'complete'
+       END AS status
+FROM ranked r
+LEFT JOIN per_file p ON p.file_id = r.file_id
+"""
+
+
 def log_manifest_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per delivery: declared versus received line counts, resent copies and a status."""
     files = col.table(spark, tables_dir, "log_files")
