@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from ..functions import fields as fd
 from ..functions import timeparse as tp
+from ..operators.joins import SizedSide
 from .ingest import Collection
 from .reports import sited_entries
 from .workspace import materialized
@@ -63,9 +64,11 @@ def approx_top_uris(spark: SparkSession, tables_dir: str, share: float = HEAVY_S
     shuffle; the site totals come from the same counts.
     """
     e = sited_entries(spark, tables_dir).select("site_id", fd.get(fd.URI_STEM).alias("uri"))
-    counts = e.where(F.col("uri").isNotNull()).groupBy("site_id", "uri").agg(F.count(F.lit(1)).alias("requests"))
-    totals = counts.groupBy("site_id").agg(F.sum("requests").alias("n"))
-    out = counts.join(F.broadcast(totals), "site_id").where(F.col("requests") >= F.col("n") * F.lit(share))
+    counts = materialized(
+        e.where(F.col("uri").isNotNull()).groupBy("site_id", "uri").agg(F.count(F.lit(1)).alias("requests"))
+    )
+    totals = SizedSide(counts.groupBy("site_id").agg(F.sum("requests").alias("n")))
+    out = counts.join(totals.hinted(), "site_id").where(F.col("requests") >= F.col("n") * F.lit(share))
     return out.select("site_id", "uri", F.col("requests").cast("bigint").alias("requests_estimate"))
 
 
@@ -117,19 +120,19 @@ def traffic_forecast(spark: SparkSession, tables_dir: str, weeks: int = 2) -> Da
     hours = materialized(hours).withColumns(
         {"day": tp.utc_day("hour"), "hod": (F.pmod(F.unix_seconds("hour"), F.lit(86400)) / 3600).cast("int")}
     )
-    last_day = materialized(hours.groupBy("site_id").agg(F.max("day").alias("last_day")))
+    last_day = SizedSide(materialized(hours.groupBy("site_id").agg(F.max("day").alias("last_day")))).hinted()
     days = weeks * 7
 
     def profile(anchor_offset: int) -> DataFrame:
         """Mean by hour-of-day over the ``days`` days ending ``anchor_offset`` days before the last day."""
-        h = hours.join(F.broadcast(last_day), "site_id")
+        h = hours.join(last_day, "site_id")
         end = F.date_sub("last_day", anchor_offset)
         h = h.where((F.col("day") <= end) & (F.col("day") > F.date_sub(end, days)))
         return h.groupBy("site_id", "hod").agg((F.sum("requests") / days).alias("forecast"))
 
     # Backtest: forecast the last day from the days before it, compare with what happened.
     back = profile(1).join(
-        hours.join(F.broadcast(last_day), "site_id").where(F.col("day") == F.col("last_day")).select(
+        hours.join(last_day, "site_id").where(F.col("day") == F.col("last_day")).select(
             "site_id", "hod", F.col("requests").alias("actual")
         ),
         ["site_id", "hod"],
@@ -139,7 +142,7 @@ def traffic_forecast(spark: SparkSession, tables_dir: str, weeks: int = 2) -> Da
             "backtest_mape"
         )
     )
-    fc = profile(0).join(F.broadcast(last_day), "site_id")
+    fc = profile(0).join(last_day, "site_id")
     hour = F.timestamp_seconds(F.unix_date(F.date_add("last_day", 1)) * 86400 + F.col("hod") * 3600)
     return fc.join(mape, "site_id", "left").select(
         "site_id", hour.alias("hour"), F.col("forecast").alias("forecast_requests"), "backtest_mape"

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ..functions import timeparse as tp
 from ..operators import headers as hd
 from ..operators import records as rc
+from ..operators.joins import SizedSide
 from ..sources import collection as col
 from .workspace import job_dir
 
@@ -131,6 +132,6 @@ def error_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 def local_to_utc(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid records with their local time and the UTC instant under the server's zone."""
     c = Collection(spark, tables_dir)
-    zones = c.table("log_servers").select("server_id", "zone")
-    v = c.valid().join(F.broadcast(zones), "server_id")
+    zones = SizedSide(c.table("log_servers").select("server_id", "zone"))
+    v = c.valid().join(zones.hinted(), "server_id")
     return v.select("path", "line_no", "zone", "local_time", "datetime")

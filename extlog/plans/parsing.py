@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ..functions import timeparse as tp
 from ..operators import headers as hd
 from ..operators import records as rc
+from ..operators.joins import SizedSide
 from ..sources import collection as col
 from ..sources import files as fl
 
@@ -116,7 +117,7 @@ def _scan(spark: SparkSession, tables_dir: str, sep_name: str | None) -> DataFra
     lines = _lines(spark, tables_dir, zone="UTC", with_date_field=False)
     if sep_name is not None:
         servers = col.table(spark, tables_dir, "log_servers").where(F.col("sep") == sep_name)
-        lines = lines.join(F.broadcast(servers.select("server_id")), "server_id", "left_semi")
+        lines = lines.join(SizedSide(servers.select("server_id")).hinted(), "server_id", "left_semi")
     return lines
 
 
