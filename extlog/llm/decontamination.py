@@ -39,7 +39,7 @@ SHINGLE = 5
 SIMILARITY = 0.8
 K1, B = 1.2, 0.75
 #: Items per block of the index.
-BLOCK = 16
+BLOCK = 4
 #: Item text in one part of the index.
 PART_BYTES = 8_000_000
 
