@@ -29,6 +29,7 @@ from itertools import repeat
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -161,18 +162,21 @@ def parts_of(items: DataFrame) -> Iterator[list[tuple[int, str]]]:
 FOUND = T.ArrayType(T.StructType([T.StructField("item_id", T.LongType()), T.StructField("overlap", T.DoubleType())]))
 
 
-def with_items(docs: DataFrame, items: DataFrame, name: str, text: str = "text") -> DataFrame:
-    """``docs`` with the benchmark items found in each text, as an array of item_id and overlap; empty if none."""
-    columns = []
-    for part in parts_of(items):
-        index = docs.sparkSession.sparkContext.broadcast(Index(part))
+def _search(index: Broadcast):
+    """A column function that looks for the items of one part of the index."""
+
+    @F.pandas_udf(FOUND)
+    def find(texts: pd.Series) -> pd.Series:
+        return pd.Series([[{"item_id": i, "overlap": o} for i, o in index.value.overlaps(t)] for t in texts], dtype=object)
 
-        @F.pandas_udf(FOUND)
-        def find(texts: pd.Series, index=index) -> pd.Series:
-            return pd.Series([[{"item_id": i, "overlap": o} for i, o in index.value.overlaps(t)] for t in texts], dtype=object)
+    return find.asNondeterministic()
 
-        columns.append(find.asNondeterministic()(F.col(text)))
-    return docs.withColumn(name, F.concat(*columns) if columns else F.array().cast(FOUND))
+
+def with_items(docs: DataFrame, items: DataFrame, name: str, text: str = "text") -> DataFrame:
+    """``docs`` with the benchmark items found in each text, as an array of item_id and overlap; empty if none."""
+    context = docs.sparkSession.sparkContext
+    found = [_search(context.broadcast(Index(part)))(F.col(text)) for part in parts_of(items)]
+    return docs.withColumn(name, F.concat(*found) if found else F.array().cast(FOUND))
 
 
 def without_items(docs: DataFrame, items: DataFrame) -> DataFrame:

@@ -106,6 +106,12 @@ def passes(fail_bits: Column, policy: str) -> Column:
     return fail_bits.bitwiseAND(F.lit(POLICIES[policy])) == 0
 
 
+def accepted(docs: DataFrame, policy: str = "v1", text: str = "text") -> DataFrame:
+    """``docs`` without those that a policy rejects."""
+    measured, led = ledger(docs, text)
+    return measured.where(passes(F.col(f"{led}.fail_bits"), policy)).drop(led)
+
+
 def ablation(bits: DataFrame, policy: str, column: str = "fail_bits") -> DataFrame:
     """Per rule of a policy: documents it rejects, and those that only it rejects.
 

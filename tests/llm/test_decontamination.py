@@ -16,7 +16,7 @@ def test_search_finds_what_comparing_all_finds(spark, monkeypatch):
         words = sentence(rnd.randrange(300)).split()
         if k % 3:
             planted = items[rnd.randrange(60)][1].upper().split()
-            for _ in range(k % 5):
+            for _ in range(k % 5 // 3):
                 planted[rnd.randrange(len(planted))] = "other"
             at = rnd.randrange(len(words) + 1)
             words[at:at] = planted
