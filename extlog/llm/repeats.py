@@ -8,8 +8,8 @@ shuffle several numbers per byte of text, so only those are compared that can ag
 
 1. Each text picks *anchors*, the grams of ``GRAM`` bytes with the least hash within
    every string of ``width`` bytes.  Equal strings pick an equal anchor at the same
-   offset, so every repeat is seen from an anchor; there is one per 170 bytes or so.
-2. The strings around an anchor are searched by interval halving, here in parts
+   offset, so every repeat is seen from its anchor; there is one per 120 bytes or so.
+2. The strings that picked an anchor are searched by interval halving, here in parts
    instead of halves so that three rounds do.  An interval of offsets has a *core*, the
    bytes common to all its strings, and a *span*, the bytes of any of them.  If the core
    occurs nowhere else, none of the strings does; if the span does, all of them do;
@@ -33,9 +33,9 @@ from pyspark.sql import types as T
 from .tables import free_name, read, stored
 
 WIDTH = 400
-GRAM = 64
+GRAM = 128
 #: Parts that an interval is searched in.
-PARTS = 19
+PARTS = 17
 
 PRIME = np.uint64(2**31 - 1)
 BASE = 1_000_003
@@ -65,10 +65,13 @@ def gram_hashes(raw: np.ndarray, length: int) -> np.ndarray:
     return (prefix[length:] - prefix[:-length]) % PRIME * POWERS.down[: len(raw) - length + 1] % PRIME
 
 
-def anchors(text: bytes, width: int, gram: int) -> np.ndarray:
-    """Places of the grams that are the least, and of equal ones the first, within some string of ``width`` bytes."""
+def anchors(text: bytes, width: int, gram: int) -> list[tuple[int, int, int]]:
+    """Anchors, each with the least and greatest offset from which strings of ``width`` bytes pick it.
+
+    A string picks the gram with the least hash in it, and of equal ones the first.
+    """
     if len(text) < width:
-        return np.zeros(0, np.int64)
+        return []
     hashes = gram_hashes(np.frombuffer(text, np.uint8).astype(np.uint64), gram)
     mixed = hashes * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(34)
     key = mixed << np.uint64(34) | np.arange(len(mixed), dtype=np.uint64)
@@ -80,21 +83,19 @@ def anchors(text: bytes, width: int, gram: int) -> np.ndarray:
     from_start = np.minimum.accumulate(blocks, axis=1).ravel()
     n = len(key) - span + 1
     least = np.minimum(to_end[:n], from_start[span - 1 : span - 1 + n])
-    return (least[np.flatnonzero(np.diff(least, prepend=np.uint64(0)))] & np.uint64((1 << 34) - 1)).astype(np.int64)
+    start = np.flatnonzero(np.diff(least, prepend=np.uint64(0)))
+    at = (least[start] & np.uint64((1 << 34) - 1)).astype(np.int64)
+    return list(zip(at.tolist(), (at - np.append(start[1:], n) + 1).tolist(), (at - start).tolist()))
 
 
-def names(text: bytes, at: int, low: int, high: int, width: int) -> tuple[int, int, int, int] | None:
-    """Hashes of core and span of the strings that start ``low`` to ``high`` bytes before an anchor.
+def names(text: bytes, at: int, low: int, high: int, first: int, last: int, width: int) -> tuple[int, int]:
+    """Hashes of core and span of strings that start before an anchor.
 
-    Also the least and greatest of these offsets whose strings lie within the text;
-    None if there are none.  The span has only those; the core is common to all.
+    The core is common to all strings that start ``low`` to ``high`` bytes before it;
+    the span has those that start ``first`` to ``last`` bytes before it.
     """
-    first, last = max(low, at + width - len(text)), min(high, at)
-    if first > last:
-        return None
     core = xxhash.xxh3_64_intdigest(text[at - low : at - high + width], low * width + high)
-    span = xxhash.xxh3_64_intdigest(text[at - last : at - first + width], first * width + last)
-    return core, span, first, last
+    return core, xxhash.xxh3_64_intdigest(text[at - last : at - first + width], first * width + last)
 
 
 NODE = T.StructType([T.StructField(c, T.LongType()) for c in ("core", "span", "at", "low", "high", "first", "last")])
@@ -115,7 +116,7 @@ def text_key(text: Column) -> Column:
 
 def _split(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Nodes whose span occurs twice or more, and those to be searched in parts (one of equal spans)."""
-    where = F.struct("text", "at", "low", "high")
+    where = F.struct("text", "at", "low", "high", "first", "last")
     spans = stored(nodes.groupBy("core", "span").agg(F.count(F.lit(1)).alias("n"), F.min(where).alias("one")).withColumn(
         "many", F.col("n") > 1), "spans")
     cores = spans.groupBy("core").agg(F.count(F.lit(1)).alias("spans")).where("spans > 1")
@@ -133,9 +134,7 @@ def repeated_strings(docs: DataFrame, width: int = WIDTH, gram: int = GRAM, text
         rows, ends = [], [0]
         for t in texts.to_pylist():
             raw = (t or "").encode()
-            for at in anchors(raw, width, gram).tolist():
-                if found := names(raw, at, 0, reach, width):
-                    rows.append((*found[:2], at, 0, reach, *found[2:]))
+            rows += [(*names(raw, at, 0, reach, *own, width), at, 0, reach, *own) for at, *own in anchors(raw, width, gram)]
             ends.append(len(rows))
         return _lists(rows, ends)
 
@@ -147,35 +146,36 @@ def repeated_strings(docs: DataFrame, width: int = WIDTH, gram: int = GRAM, text
     found, open_ = _split(nodes)
 
     # The bytes around the anchors still open, cut out of one copy of each text.
-    wanted = open_.groupBy("text").agg(F.collect_set("at").alias("places"))
+    wanted = open_.groupBy("text").agg(F.collect_set(F.struct("at", "first", "last")).alias("places"))
 
     @F.arrow_udf(T.ArrayType(T.StructType([T.StructField("at", T.LongType()), T.StructField("shift", T.LongType()), T.StructField("bytes", T.BinaryType())])))
     def around(wholes: pa.Array, places: pa.Array) -> pa.Array:
         out = []
         for whole, ats in zip(wholes.to_pylist(), places.to_pylist()):
             raw = whole.encode()
-            out.append([{"at": a, "shift": max(0, a - reach), "bytes": raw[max(0, a - reach) : a + width]} for a in ats])
+            out.append([{"at": a["at"], "shift": a["at"] - a["last"], "bytes": raw[a["at"] - a["last"] : a["at"] - a["first"] + width]} for a in ats])
         return pa.array(out, pa.list_(pa.struct([("at", pa.int64()), ("shift", pa.int64()), ("bytes", pa.binary())])))
 
     pieces = stored(texts.join(wanted, "text").select("text", F.explode(around("whole", "places")).alias("p")).select("text", "p.*")
                     .dropDuplicates(["text", "at"]), "around-anchors")
 
     @F.arrow_udf(LIST)
-    def parts(bytes_: pa.Array, at: pa.Array, shift: pa.Array, lows: pa.Array, highs: pa.Array) -> pa.Array:
+    def parts(bytes_: pa.Array, at: pa.Array, shift: pa.Array, lows: pa.Array, highs: pa.Array, firsts: pa.Array, lasts: pa.Array) -> pa.Array:
         rows, ends = [], [0]
-        for raw, a, s, low, high in zip(*(x.to_pylist() for x in (bytes_, at, shift, lows, highs))):
+        for raw, a, s, low, high, first, last in zip(*(x.to_pylist() for x in (bytes_, at, shift, lows, highs, firsts, lasts))):
             step = -(-(high - low + 1) // PARTS)
             for lo in range(low, high + 1, step):
                 hi = min(high, lo + step - 1)
-                if name := names(raw, a - s, lo, hi, width):
-                    rows.append((*name[:2], a, lo, hi, *name[2:]))
+                own = max(lo, first), min(hi, last)
+                if own[0] <= own[1]:
+                    rows.append((*names(raw, a - s, lo, hi, *own, width), a, lo, hi, *own))
             ends.append(len(rows))
         return _lists(rows, ends)
 
     size = reach + 1
     while size > 1:
         size = -(-size // PARTS)
-        nodes = stored(nodes_of(pieces.join(open_, ["text", "at"]).select("text", parts("bytes", "at", "shift", "low", "high").alias("nodes"))), "intervals")
+        nodes = stored(nodes_of(pieces.join(open_, ["text", "at"]).select("text", parts("bytes", "at", "shift", "low", "high", "first", "last").alias("nodes"))), "intervals")
         more, open_ = _split(nodes)
         found = found.unionByName(more)
     return found
