@@ -37,7 +37,7 @@ def get(name: str, log: str = "log") -> Column:
 def digits(value) -> Column:
     """A value made only of ASCII digits as BIGINT; null otherwise (or when too large)."""
     v = _col(value)
-    return F.when(v.rlike("^[0-9]+$"), v.try_cast("bigint"))
+    return F.when(v.rlike(r"^[0-9]+\z"), v.try_cast("bigint"))
 
 
 def bytes_or_zero(value) -> Column:
@@ -49,14 +49,14 @@ def status_class(value) -> Column:
     """'1xx'..'5xx' for a three-digit status starting 1-5, else 'other'."""
     v = _col(value)
     return F.when(
-        F.coalesce(v.rlike("^[1-5][0-9][0-9]$"), F.lit(False)), F.concat(F.substring(v, 1, 1), F.lit("xx"))
+        F.coalesce(v.rlike(r"^[1-5][0-9][0-9]\z"), F.lit(False)), F.concat(F.substring(v, 1, 1), F.lit("xx"))
     ).otherwise(F.lit("other"))
 
 
 def status_between(value, low: int, high: int) -> Column:
     """True when the value is a three-digit number in [low, high]."""
     v = _col(value)
-    return F.coalesce(v.rlike("^[0-9]{3}$") & (v.try_cast("int") >= low) & (v.try_cast("int") <= high), F.lit(False))
+    return F.coalesce(v.rlike(r"^[0-9]{3}\z") & (v.try_cast("int") >= low) & (v.try_cast("int") <= high), F.lit(False))
 
 
 def ascii_lower(value) -> Column:
@@ -69,7 +69,7 @@ def referer_host(value) -> Column:
     """Host of an http(s) referer (scheme in any case), lower-cased, ':port' removed; null otherwise."""
     v = _col(value)
     rest = F.regexp_extract(v, r"^(?i:https?)://([^/?#]*)", 1)
-    host = F.regexp_replace(rest, r":[0-9]*$", "")
+    host = F.regexp_replace(rest, r":[0-9]*\z", "")
     return F.when(F.coalesce(v.rlike(r"^(?i:https?)://"), F.lit(False)), ascii_lower(host))
 
 
@@ -83,7 +83,7 @@ def referer_path(value) -> Column:
 def ipv4_number(value) -> Column:
     """A dotted IPv4 address of four decimal parts 0-255 as a number; null otherwise."""
     v = _col(value)
-    ok = F.coalesce(v.rlike(r"^[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}$"), F.lit(False))
+    ok = F.coalesce(v.rlike(r"^[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\z"), F.lit(False))
     parts = F.split(v, r"\.")
     octets = [F.get(parts, i).try_cast("bigint") for i in range(4)]
     in_range = octets[0] <= 255

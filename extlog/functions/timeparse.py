@@ -18,9 +18,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_TIME_SHAPE = r"^[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9])?)?$"
-_DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_DIRECTIVE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9])?)?$"
+_TIME_SHAPE = r"^[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9])?)?\z"
+_DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_DIRECTIVE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9])?)?\z"
 
 def _one_day() -> Column:
     return F.make_dt_interval(F.lit(1))

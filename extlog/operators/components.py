@@ -44,9 +44,6 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
     ends = edges.select(F.col(a).alias("a"), F.col(b).alias("b")).where("a is not null and b is not null")
     stars = materialized(
         ends.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
-        if ends.schema["a"].dataType.typeName() != "struct"
-        else ends.select(F.when(F.col("a") > F.col("b"), F.col("a")).otherwise(F.col("b")).alias("u"),
-                         F.when(F.col("a") > F.col("b"), F.col("b")).otherwise(F.col("a")).alias("v")).distinct()
     )
     loops = stars.where("u = v").select(F.col("u").alias("node"))
     stars, before = stars.where("u > v"), None

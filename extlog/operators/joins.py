@@ -2,27 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Upper bound used when the session leaves automatic broadcasting at its default.
-DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+from ..plans.workspace import materialized
 
+_UNITS = {"": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40, "p": 1 << 50}
 
-def broadcast_limit(spark) -> int:
-    """Largest side to broadcast: the session's autoBroadcastJoinThreshold, if raised, else 64 MB.
 
-    A threshold of -1 (broadcasting switched off by the user) disables it here too.
-    """
-    raw = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")
-    try:
-        value = int(str(raw).lower().replace("b", ""))
-    except ValueError:
-        value = DEFAULT_BROADCAST_BYTES
-    if value < 0:
-        return -1
-    return max(value, DEFAULT_BROADCAST_BYTES)
+def broadcast_limit(spark) -> int:
+    """Largest side to broadcast: the session's autoBroadcastJoinThreshold; negative when switched off."""
+    raw = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760").strip().lower()
+    number, unit = re.fullmatch(r"(-?[0-9]+)([kmgtp]?)b?", raw).groups()
+    return int(number) * _UNITS[unit]
 
 
 def measured_bytes(df: DataFrame) -> int:
@@ -32,17 +26,18 @@ def measured_bytes(df: DataFrame) -> int:
 
 
 class SizedSide:
-    """A persisted small-side table with its measured size and the broadcast decision."""
+    """One side of a join, computed once, with its measured size and the broadcast decision.
+
+    The rows are checkpointed in the shared folder and not cached by plan: a later
+    job over the same tables computes its own side and sees files landed since.
+    """
 
     def __init__(self, df: DataFrame, limit: int | None = None):
-        self.df = df.persist(StorageLevel.MEMORY_AND_DISK)
+        self.df = materialized(df)
         self.bytes = measured_bytes(self.df)
         limit = broadcast_limit(df.sparkSession) if limit is None else limit
-        self.small = 0 <= self.bytes <= limit if limit >= 0 else False
+        self.small = self.bytes <= limit
 
     def hinted(self) -> DataFrame:
         """The table with a broadcast hint when it fits, else as is (Spark picks a shuffle join)."""
         return F.broadcast(self.df) if self.small else self.df
-
-    def unpersist(self) -> None:
-        self.df.unpersist()

@@ -32,6 +32,7 @@ from ..operators import headers as hd
 from ..operators import records as rc
 from ..operators.joins import SizedSide
 from ..sources import collection as col
+from .workspace import materialized
 
 LOG_SCHEMA = "file_id BIGINT, path STRING, landed_at TIMESTAMP, violation STRING, mark BIGINT"
 DATA_SCHEMA = "file_id BIGINT, path STRING, line_no INT, server_id BIGINT, datetime TIMESTAMP, log MAP<STRING, STRING>"
@@ -81,11 +82,12 @@ class EntriesTable:
         """Parse ``deliveries`` (manifest rows) as run ``run``: write its rows, then its log."""
         spark = self.spark
         ids = SizedSide(deliveries.select("file_id", "path", "landed_at"))
-        lines = col.distinct_lines(col.table(spark, tables_dir, "log_lines")).join(
+        # Only this run's deliveries are de-duplicated, not the whole history.
+        lines = col.distinct_lines(col.table(spark, tables_dir, "log_lines").join(
             ids.hinted().select("file_id", "path"), "file_id"
-        )
+        ))
         lines = col.with_options(lines, col.table(spark, tables_dir, "log_servers"))
-        headers = hd.header_catalog(lines).persist()
+        headers = materialized(hd.header_catalog(lines))
         entries = rc.entries(lines, headers, keep=("path", "server_id"))
         entries.select("file_id", "path", "line_no", "server_id", "datetime", "log").write.mode("overwrite").parquet(
             self._dir("data", run)
@@ -95,8 +97,6 @@ class EntriesTable:
         log.select("file_id", "path", "landed_at", "violation", "mark").coalesce(1).write.mode("overwrite").parquet(
             self._dir("log", run)
         )
-        headers.unpersist()
-        ids.unpersist()
 
     def quarantined(self) -> DataFrame:
         """Deliveries recorded with a header violation."""

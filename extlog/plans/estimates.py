@@ -111,8 +111,8 @@ def traffic_forecast(spark: SparkSession, tables_dir: str, weeks: int = 2) -> Da
     """Next-day hourly request forecast per site from its daily profile.
 
     For each site, the forecast for hour-of-day h of the day after its last day
-    of data is the mean count at h over the last ``weeks`` * 7 days (hours
-    without records count 0).  A backtest of the same rule on the last day,
+    of data is the mean count at h over the last ``weeks`` * 7 days, or as many as
+    the site has (hours without records between its first and last count 0).  A backtest of the same rule on the last day,
     from the days before it, gives ``backtest_mape`` per site (mean absolute
     percentage error over hours with traffic).
     """
@@ -128,7 +128,7 @@ def traffic_forecast(spark: SparkSession, tables_dir: str, weeks: int = 2) -> Da
         h = hours.join(last_day, "site_id")
         end = F.date_sub("last_day", anchor_offset)
         h = h.where((F.col("day") <= end) & (F.col("day") > F.date_sub(end, days)))
-        return h.groupBy("site_id", "hod").agg((F.sum("requests") / days).alias("forecast"))
+        return h.groupBy("site_id", "hod").agg(F.avg("requests").alias("forecast"))
 
     # Backtest: forecast the last day from the days before it, compare with what happened.
     back = profile(1).join(

@@ -19,7 +19,7 @@ from ..operators import headers as hd
 from ..operators import records as rc
 from ..operators.joins import SizedSide
 from ..sources import collection as col
-from .workspace import job_dir
+from .workspace import materialized, run_dir
 
 ENTRY_COLUMNS = ("path", "line_no", "server_id", "datetime", "log")
 
@@ -41,16 +41,15 @@ class Collection:
     def lines(self) -> DataFrame:
         """Distinct lines of current deliveries with ``path`` and their server's options."""
         if self._lines is None:
-            lines = col.distinct_lines(self.table("log_lines"))
-            lines = col.current_lines(lines, self.table("log_files"))
-            self._lines = col.with_options(lines, self.table("log_servers"))
+            lines = col.current_lines(self.table("log_lines"), self.table("log_files"))
+            self._lines = col.with_options(col.distinct_lines(lines), self.table("log_servers"))
         return self._lines
 
     @property
     def headers(self) -> DataFrame:
-        """One header row per current delivery with lines, persisted: later stages reuse it."""
+        """One header row per current delivery with lines, computed once: later stages reuse it."""
         if self._headers is None:
-            self._headers = hd.header_catalog(self.lines).persist()
+            self._headers = materialized(hd.header_catalog(self.lines))
         return self._headers
 
     def quarantine(self) -> DataFrame:
@@ -80,20 +79,16 @@ class Collection:
         return self.entries.where(F.col("datetime").isNull())
 
 
-def write_entries(entries: DataFrame, path: str, *, partitions: str = "overwrite") -> None:
+def write_entries(entries: DataFrame, path: str) -> None:
     """Write entries partitioned by kind and UTC day.
 
-    ``partitions="dynamic"`` replaces only the partitions present in ``entries``.
+    Rows are gathered by day so that files follow the size of the data; large days
+    are split over several tasks.
     """
     out = entries.select(*ENTRY_COLUMNS).withColumn(
         "kind", F.when(F.col("datetime").isNull(), F.lit("error")).otherwise(F.lit("valid"))
     ).withColumn("day", tp.utc_day("datetime"))
-    # No shuffle by day: a day holds a large share of the data.  Each task sorts
-    # its rows so it writes one partition folder after another.
-    w = out.sortWithinPartitions("kind", "day").write.mode("overwrite")
-    if partitions == "dynamic":
-        w = w.option("partitionOverwriteMode", "dynamic")
-    w.partitionBy("kind", "day").parquet(path)
+    out.hint("rebalance", "kind", "day").write.mode("overwrite").partitionBy("kind", "day").parquet(path)
 
 
 def read_entries(spark: SparkSession, path: str) -> DataFrame:
@@ -119,8 +114,8 @@ def ingest(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
 
 
 def ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The batch ingest into the session's shared job folder."""
-    return ingest(spark, tables_dir, job_dir(spark, "ingest"))
+    """The batch ingest into a new folder of the session's shared folder."""
+    return ingest(spark, tables_dir, run_dir(spark, "ingest"))
 
 
 def error_records(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import fields as fd
+from ..operators.components import connected_components
 from ..operators.joins import SizedSide
 from ..sources import collection as col
 from .reports import sited_entries
@@ -46,7 +47,7 @@ def graph_nodes(edges: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def pagerank(edges: DataFrame, tol: float = 1e-10, max_iter: int = 200) -> DataFrame:
+def pagerank(edges: DataFrame, tol: float = 1e-10) -> DataFrame:
     """PageRank per site with uniform teleport and dangling mass spread evenly; ranks sum to 1 per site."""
     edges = materialized(edges)
     out_w = edges.groupBy("site_id", "src").agg(F.sum("weight").alias("out"))
@@ -61,7 +62,7 @@ def pagerank(edges: DataFrame, tol: float = 1e-10, max_iter: int = 200) -> DataF
     size = nodes.groupBy("site_id").agg(F.count(F.lit(1)).alias("n"))
     nodes = materialized(nodes.join(size, "site_id"))
     ranks = materialized(nodes.select("site_id", "uri", "dangling", "n", (1.0 / F.col("n")).alias("rank")))
-    for i in range(max_iter):
+    while True:  # each step shrinks the change by the damping factor at least
         dangling = ranks.where("dangling").groupBy("site_id").agg(F.sum("rank").alias("d"))
         flow = ranks.select("site_id", F.col("uri").alias("src"), "rank").join(norm, ["site_id", "src"]).groupBy(
             "site_id", F.col("dst").alias("uri")
@@ -80,26 +81,11 @@ def pagerank(edges: DataFrame, tol: float = 1e-10, max_iter: int = 200) -> DataF
     return ranks.select("site_id", "uri", "rank")
 
 
-def components(edges: DataFrame, max_iter: int = 1000) -> DataFrame:
+def components(edges: DataFrame) -> DataFrame:
     """Connected components per site (edges undirected): the least uri of each component and its size."""
-    edges = materialized(edges)
-    links = edges.where(F.col("src") != F.col("dst")).select("site_id", "src", "dst")
-    both = materialized(links.union(links.select("site_id", F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct())
-    labels = materialized(graph_nodes(edges).select("site_id", "uri", F.col("uri").alias("component")))
-    for i in range(max_iter):
-        offers = labels.select("site_id", F.col("uri").alias("src"), "component").join(both, ["site_id", "src"]).groupBy(
-            "site_id", F.col("dst").alias("uri")
-        ).agg(F.min("component").alias("offer"))
-        new = labels.join(offers, ["site_id", "uri"], "left").select(
-            "site_id", "uri",
-            F.when(F.col("offer") < F.col("component"), F.col("offer")).otherwise(F.col("component")).alias("component"),
-            (F.col("offer") < F.col("component")).alias("_changed"),
-        )
-        new = materialized(new)
-        changed = new.where("_changed").count()
-        labels = new.drop("_changed")
-        if changed == 0:
-            break
+    node = lambda uri: F.struct("site_id", F.col(uri).alias("uri"))
+    found = connected_components(edges.select(node("src").alias("a"), node("dst").alias("b")))
+    labels = materialized(found.select("node.site_id", "node.uri", F.col("component.uri").alias("component")))
     size = labels.groupBy("site_id", "component").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(size, ["site_id", "component"]).select("site_id", "uri", "component", "size")
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..functions import timeparse as tp
 from .ingest import Collection
-from .workspace import job_dir
+from .workspace import materialized, run_dir
 
 
 def render_entry(datetime="datetime", log="log") -> Column:
@@ -28,15 +28,15 @@ def render_entries(entries: DataFrame) -> DataFrame:
 
 def dump_entries(rendered: DataFrame, path: str) -> None:
     """Write rendered lines as text, one folder per server, in file order within each task."""
-    rendered.sortWithinPartitions("server_id", "path", "line_no").select("server_id", "value").write.mode(
-        "overwrite"
-    ).partitionBy("server_id").text(path)
+    rendered.hint("rebalance", "server_id").sortWithinPartitions("server_id", "path", "line_no").select(
+        "server_id", "value"
+    ).write.mode("overwrite").partitionBy("server_id").text(path)
 
 
 def log_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Render every entry of the current deliveries and write the text under the job folder."""
-    rendered = render_entries(Collection(spark, tables_dir).entries)
-    dump_entries(rendered, job_dir(spark, "dump"))
+    rendered = materialized(render_entries(Collection(spark, tables_dir).entries))
+    dump_entries(rendered, run_dir(spark, "dump"))
     return rendered.select("path", "line_no", "value")
 
 
@@ -63,7 +63,7 @@ def log_wide_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = Collection(spark, tables_dir)
     names = declared_field_names(c.headers.where(hd.violation().isNull()))
     wide = wide_table(c.valid(), names)
-    out = job_dir(spark, "wide")
-    wide.write.mode("overwrite").partitionBy("server_id").parquet(out)
+    out = run_dir(spark, "wide")
+    wide.hint("rebalance", "server_id").write.mode("overwrite").partitionBy("server_id").parquet(out)
     back = spark.read.parquet(out)
     return back.select("path", "line_no", F.col("server_id").cast("bigint"), "datetime", *[F.col(f"`{n}`") for n in names])

@@ -17,6 +17,7 @@ from ..operators import records as rc
 from ..operators.joins import SizedSide
 from ..sources import collection as col
 from ..sources import files as fl
+from .workspace import materialized
 
 
 def _lines(spark: SparkSession, tables_dir: str, **opts) -> DataFrame:
@@ -54,7 +55,7 @@ def _bound(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = _lines(spark, tables_dir)
     heads = rc.layout(hd.header_catalog(lines).where(F.size("fields") > 0))
     heads = heads.select("file_id", "keep_names", "keep_idx", "date_idx", "time_idx", "has_date_field", "field_count")
-    rows = rc.split_records(rc.data_lines(lines), "sep").join(heads, "file_id")
+    rows = rc.split_records(rc.data_lines(lines), "sep").join(SizedSide(heads).hinted(), "file_id")
     return rc.bind_fields(rows), lines
 
 
@@ -134,7 +135,7 @@ def scan_tab_delimited(spark: SparkSession, tables_dir: str) -> DataFrame:
 def scan_all_layouts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Entries of every delivery of every layout in one table, with the file's field count."""
     lines = _scan(spark, tables_dir, None)
-    heads = hd.header_catalog(lines)
+    heads = materialized(hd.header_catalog(lines))
     out = rc.entries(lines, heads, keep=())
     counts = heads.select("file_id", F.coalesce(F.size("fields"), F.lit(0)).cast("int").alias("field_count"))
     return out.join(counts, "file_id").select("file_id", "line_no", "datetime", "log", "field_count")
@@ -155,6 +156,31 @@ def scan_log_files(spark: SparkSession, paths, log_servers: DataFrame, *, zone:
     return rc.entries(lines, keep=()).select("file_id", "line_no", "datetime", "log")
 
 
+class LogFormatError(ValueError):
+    """A log file's header breaks the format."""
+
+
+def read_log_folder(spark: SparkSession, folder: str, *, sep: str = " ", zone: str = "UTC",
+                    with_date_field: bool = False, strict: bool = False) -> DataFrame:
+    """Entries of all log files below a folder, plain or compressed: ``path, datetime, log``.
+
+    ``path`` is the file's path below the folder.  One separator, time zone and
+    date-field requirement hold for all files.  Files whose header breaks the format
+    give no rows; with ``strict``, the first one raises :class:`LogFormatError`, which
+    names the file and its violation, before any entry is read.
+    """
+    files = spark.read.option("recursiveFileLookup", "true").format("text").load(folder)
+    lines = fl.with_read_options(fl.positioned_lines(files), sep=sep, zone=zone, with_date_field=with_date_field)
+    headers = materialized(hd.header_catalog(lines))
+    if strict:
+        broken = headers.select("file_id", hd.violation(headers).alias("violation")).where("violation is not null")
+        if first := broken.orderBy("file_id").first():
+            raise LogFormatError(f"{first.file_id}: {first.violation}")
+    whole = F.url_decode(F.replace(F.col("file_id"), F.lit("+"), F.lit("%2B")))
+    below = F.substring_index(whole, folder.rstrip("/").rpartition(":")[2] + "/", -1)
+    return rc.entries(lines, headers, keep=()).select(below.alias("path"), "datetime", "log")
+
+
 def selected_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Client, request and response fields of every scanned entry, by exact name; absent ones null."""
     names = ("c-ip", "cs-method", "cs-uri-stem", "sc-status", "sc-bytes", "time-taken")

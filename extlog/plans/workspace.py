@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,6 +34,11 @@ def job_dir(spark: SparkSession, *parts: str) -> str:
     return os.path.join(shared_root(spark), "extlog", *parts)
 
 
+def run_dir(spark: SparkSession, name: str) -> str:
+    """A new folder of the shared root for one run of a job, so that no run touches the results of another."""
+    return job_dir(spark, f"{name}-{uuid.uuid4().hex}")
+
+
 def materialized(df: DataFrame) -> DataFrame:
     """``df`` written to the shared checkpoint folder and read back, its lineage cut.
 

@@ -35,12 +35,13 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def distinct_lines(log_lines: DataFrame) -> DataFrame:
     """Each (file_id, line_no) once, the byte-order mark removed from line 1.
 
-    Copies are identical rows, so which one survives does not matter; the
-    de-duplication is a hash aggregate with map-side combining.
+    Copies are identical but for the time of receipt, of which the first is kept;
+    with every other column a key, this is a hash aggregate with map-side combining.
     """
-    return log_lines.dropDuplicates(["file_id", "line_no"]).withColumn(
-        "line", lf.strip_bom("line", "line_no")
-    )
+    keys = [c for c in log_lines.columns if c != "received_at"]
+    received = [F.min("received_at").alias("received_at")] if "received_at" in log_lines.columns else []
+    once = log_lines.groupBy(*keys).agg(*received) if received else log_lines.distinct()
+    return once.withColumn("line", lf.strip_bom("line", "line_no"))
 
 
 def server_options(log_servers: DataFrame) -> DataFrame:

@@ -5,16 +5,17 @@ the file name) and splits plain and bzip2 files into pieces that run as
 separate tasks.  The parsers need each line's position in its file, which the
 text source does not give; it is rebuilt without moving any line:
 
-* each row knows the piece it came from (``_metadata.file_block_start``) and a
-  row id that grows in reading order within its task;
-* one small aggregate gives, per piece, its first row id and its line count;
-  a running sum over the pieces of a file (ordered by byte offset) gives the
+* the lines are written once to the shared folder, each with the piece it came
+  from (``_metadata.file_block_start``) and a row id that grows in reading order
+  within its task;
+* one small aggregate of that table gives, per piece, its first row id and its line
+  count; a running sum over the pieces of a file (ordered by byte offset) gives the
   number of lines before each piece;
 * ``line_no`` is then lines-before-piece + position within the piece.
 
-The per-piece table has one row per split, so it stays small next to the
-lines; it is joined by a size-checked broadcast.  The files are scanned twice
-(once for the piece counts), but no line is shuffled.
+Text and positions come from the same written scan, so it doesn't matter how Spark
+cuts the files into pieces, or whether it would cut them otherwise later.  The
+per-piece table has one row per split and is broadcast if its size allows.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 
 from ..functions import logformat as lf
 from ..operators.joins import SizedSide
+from ..plans.workspace import run_dir
 
 
 def text_lines(spark: SparkSession, paths, *, id_column: str | None = None) -> DataFrame:
@@ -34,8 +36,12 @@ def text_lines(spark: SparkSession, paths, *, id_column: str | None = None) -> D
     naming their id (``.../file_id=7/part-0.gz``).  A byte-order mark before the
     first line is removed.
     """
-    paths = [paths] if isinstance(paths, str) else list(paths)
-    raw = spark.read.text(paths)
+    return positioned_lines(spark.read.text([paths] if isinstance(paths, str) else list(paths)), id_column=id_column)
+
+
+def positioned_lines(raw: DataFrame, *, id_column: str | None = None) -> DataFrame:
+    """As :func:`text_lines`, from a text source that was set up by the caller."""
+    spark = raw.sparkSession
     extra = [c for c in raw.columns if c != "value"]
     raw = raw.select(
         F.col("value").alias("line"),
@@ -44,6 +50,9 @@ def text_lines(spark: SparkSession, paths, *, id_column: str | None = None) -> D
         F.col("_metadata.file_block_start").alias("_piece"),
         F.monotonically_increasing_id().alias("_row"),
     )
+    written = run_dir(spark, "text-lines")
+    raw.write.option("compression", "zstd").parquet(written)
+    raw = spark.read.schema(raw.schema).parquet(written)
     pieces = raw.groupBy("path", "_piece").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy("path").orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
     pieces = pieces.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
