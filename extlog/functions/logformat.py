@@ -50,7 +50,7 @@ def directive_parts(line) -> Column:
     Removing the run of separators at the end of the line first gives exactly the
     parts that a split dropping trailing empty strings would keep.
     """
-    return F.split(F.regexp_replace(_col(line), "(: +)+$", ""), ": +", -1)
+    return F.split(F.regexp_replace(_col(line), r"(: +)+\z", ""), ": +", -1)
 
 
 def directive_name(line) -> Column:
@@ -71,7 +71,7 @@ def split_field_list(value) -> Column:
     Two separators in a row declare a field named by the empty string; a value
     that is all whitespace declares no field at all.
     """
-    trimmed = F.regexp_replace(_col(value), r"\s+$", "")
+    trimmed = F.regexp_replace(_col(value), r"\s+\z", "")
     return (
         F.when(_col(value).isNull(), F.lit(None))
         .when(trimmed == "", F.array().cast("array<string>"))

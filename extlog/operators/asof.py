@@ -2,8 +2,8 @@
 
 Spark has no as-of join, and a window over each key would put a whole key (one
 log file, which may be huge) into one task.  Positions are therefore cut into
-buckets of ``bucket_size``.  A small index holds, per (key, bucket) that has
-rows, the latest event of all earlier buckets and the events inside the bucket
+buckets of ``bucket_size``.  A small index holds, per bucket of a key from its first
+event on, the latest event of all earlier buckets and the events inside the bucket
 (at most ``bucket_size`` of them, sorted).  Rows join that index on
 (key, bucket) and pick the last in-bucket event before them, else the carried
 one.  Only the index is shuffled by key; rows are probed against it by a
@@ -30,29 +30,34 @@ def latest_before(
     out_value: str,
     bucket_size: int = 65536,
     needs: str | None = None,
+    ends: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``out_pos``/``out_value``: the event of the same key with the largest position below the row's.
 
     ``events`` has columns ``key``, ``pos`` and ``value`` (the value may be null and
     then still counts as the latest event).  ``needs`` optionally names a boolean
-    column of ``rows``; rows where it is false get nulls without a lookup.
+    column of ``rows``; rows where it is false get nulls without a lookup.  ``ends``
+    gives each key's largest position as ``key, last``; without it, one more pass over
+    the positions of ``rows`` finds it.
     """
     b = F.floor(F.col(pos) / bucket_size).cast("long")
     ev = events.select(
         F.col(key).alias("_k"), b.alias("_b"), F.struct(F.col(pos).alias("p"), F.col(value).alias("v")).alias("_e")
     )
-    want = rows if needs is None else rows.where(F.col(needs))
-    row_buckets = want.select(F.col(key).alias("_k"), b.alias("_b")).distinct()
+    if ends is None:
+        ends = rows.groupBy(key).agg(F.max(pos).alias("last"))
+    ends = ends.select(F.col(key).alias("_k"), F.floor(F.col("last") / bucket_size).cast("long").alias("_end"))
 
     per_bucket = ev.groupBy("_k", "_b").agg(
         F.max("_e").alias("_last"), F.array_sort(F.collect_list("_e")).alias("_inside")
     )
-    # Every bucket holding rows or events, so the carried value flows through buckets without events.
-    combined = row_buckets.join(per_bucket, ["_k", "_b"], "full")
+    # Every bucket from a key's first event to its last row, so the carried value flows through those without events.
+    spans = ev.groupBy("_k").agg(F.min("_b").alias("_start")).join(ends, "_k").where("_start <= _end")
+    buckets = spans.select("_k", F.explode(F.sequence("_start", "_end")).alias("_b"))
     w = Window.partitionBy("_k").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     index = (
-        combined.withColumn("_carry", F.max("_last").over(w))
-        .join(row_buckets, ["_k", "_b"], "left_semi")
+        buckets.join(per_bucket, ["_k", "_b"], "left")
+        .withColumn("_carry", F.max("_last").over(w))
         .select("_k", "_b", "_carry", F.coalesce("_inside", F.array().cast(per_bucket.schema["_inside"].dataType)).alias("_inside"))
     )
     side = SizedSide(index)

@@ -1,6 +1,6 @@
 """Header catalog, field catalog, #Date directives and header validation.
 
-Every operator here works on a *lines* table: one row per line with at least
+The operators here start from a *lines* table: one row per line with at least
 ``file_id`` (any type identifying a file), ``line_no`` (position in the file,
 ascending) and ``line`` (text, byte-order mark already removed from line 1).
 Lines may also carry per-file read options as columns (``sep``, ``zone``,
@@ -8,9 +8,9 @@ Lines may also carry per-file read options as columns (``sep``, ``zone``,
 header row.
 
 A file's header runs to its first non-empty line that does not start with '#'.
-Directive lines are a small share of a log, so the header pass aggregates all
-lines once per file for that boundary (a map-side partial aggregate, one small
-row per file and task) and handles only the '#' lines beyond that.
+Directive lines are a small share of a log, so one pass over the lines keeps them and
+sums up all other lines in one row per file (:func:`outline`).  The other functions
+take that small table and read no line again.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from ..functions import logformat as lf
 from ..functions import timeparse as tp
+from ..plans.workspace import materialized
 
 # Header violation codes, in the order they are checked.
 BAD_DATE_DIRECTIVE = "BAD_DATE_DIRECTIVE"
@@ -32,21 +33,39 @@ NO_DATE_SOURCE = "NO_DATE_SOURCE"
 OPTION_COLUMNS = ("sep", "zone", "with_date_field")
 
 
-def header_extent(lines: DataFrame) -> DataFrame:
-    """Per file: ``header_end``, the line_no of its first data line (null when it has none)."""
-    return lines.groupBy("file_id").agg(
-        F.min(F.when(lf.is_data("line"), F.col("line_no"))).alias("header_end"),
-        *[F.first(c, ignorenulls=True).alias(c) for c in OPTION_COLUMNS if c in lines.columns],
+def outline(lines: DataFrame) -> DataFrame:
+    """The directive lines of each file, and one row (with a null ``line``) for its other lines.
+
+    ``first_data`` is the first data line and ``last_line`` the last line that a row
+    stands for.  Copies of a line change nothing, so ``lines`` may hold them.  The table
+    is computed once and kept in the shared folder.
+    """
+    directive = lf.is_directive("line")
+    keys = ["file_id", *[c for c in OPTION_COLUMNS if c in lines.columns]]
+    return materialized(lines.groupBy(
+        *keys, F.when(directive, F.col("line_no")).alias("line_no"), F.when(directive, F.col("line")).alias("line")
+    ).agg(
+        F.min(F.when(lf.is_data("line"), F.col("line_no"))).alias("first_data"),
+        F.max("line_no").alias("last_line"),
+    ))
+
+
+def header_extent(outline: DataFrame) -> DataFrame:
+    """Per file: ``header_end``, the line_no of its first data line (null when it has none), and ``last_line``."""
+    return outline.groupBy("file_id").agg(
+        F.min("first_data").alias("header_end"),
+        F.max("last_line").alias("last_line"),
+        *[F.first(c, ignorenulls=True).alias(c) for c in OPTION_COLUMNS if c in outline.columns],
     )
 
 
-def directives(lines: DataFrame, extent: DataFrame | None = None) -> DataFrame:
+def directives(outline: DataFrame) -> DataFrame:
     """Every '#' line with its parsed name and value and whether it lies in the header.
 
     ``name``/``value`` are null when the line does not split into exactly two parts.
     """
-    extent = header_extent(lines) if extent is None else extent
-    d = lines.where(lf.is_directive("line")).select(
+    extent = header_extent(outline)
+    d = outline.where(F.col("line").isNotNull()).select(
         "file_id",
         "line_no",
         "line",
@@ -58,10 +77,9 @@ def directives(lines: DataFrame, extent: DataFrame | None = None) -> DataFrame:
     )
 
 
-def date_directives(lines: DataFrame, extent: DataFrame | None = None) -> DataFrame:
+def date_directives(outline: DataFrame) -> DataFrame:
     """Every well-formed ``#Date`` line: ``file_id, line_no, raw, date_directive, in_header``."""
-    d = directives(lines, extent)
-    return d.where(F.col("name") == lf.DATE).select(
+    return directives(outline).where(F.col("name") == lf.DATE).select(
         "file_id",
         "line_no",
         F.col("value").alias("raw"),
@@ -75,15 +93,15 @@ def _last_in_header(name: str) -> Column:
     return F.max(F.when(hit, F.struct(F.col("line_no"), F.col("value"))))["value"]
 
 
-def header_catalog(lines: DataFrame) -> DataFrame:
+def header_catalog(outline: DataFrame) -> DataFrame:
     """One row per file with lines: its header as the reader sees it.
 
     Columns: ``file_id, version, fields, date_directive`` and, for the later
     stages, ``header_end``, ``has_header_date``, ``bad_header_date``,
     ``bad_later_date`` and any option columns the lines carried.
     """
-    extent = header_extent(lines)
-    d = directives(lines, extent)
+    extent = header_extent(outline)
+    d = directives(outline)
     is_date = F.col("name") == lf.DATE
     unparsable = tp.parse_directive_datetime("value").isNull()
     per_file = d.groupBy("file_id").agg(

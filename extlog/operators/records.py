@@ -98,21 +98,22 @@ def with_local_time(df: DataFrame) -> DataFrame:
     )
 
 
-def carry_date_directive(rows: DataFrame, dates: DataFrame, needs: str | None = None) -> DataFrame:
+def carry_date_directive(rows: DataFrame, outline: DataFrame, needs: str | None = None) -> DataFrame:
     """Add ``directive_line_no`` and ``date_directive``: the latest ``#Date`` line above each row.
 
-    ``dates`` is :func:`headers.date_directives` output.  A directive counts
+    ``outline`` is :func:`headers.outline` of the rows' files.  A directive counts
     wherever it stands, header or not, and may go back in time.
     """
     return latest_before(
         rows,
-        dates.select("file_id", "line_no", "date_directive"),
+        hd.date_directives(outline).select("file_id", "line_no", "date_directive"),
         "file_id",
         "line_no",
         "date_directive",
         out_pos="directive_line_no",
         out_value="date_directive",
         needs=needs,
+        ends=hd.header_extent(outline).select("file_id", F.col("last_line").alias("last")),
     )
 
 
@@ -140,26 +141,28 @@ def accepted_headers(headers: DataFrame) -> DataFrame:
     return layout(headers.where(hd.violation(headers).isNull()))
 
 
-def entries(lines: DataFrame, headers: DataFrame | None = None, *, keep=("line",)) -> DataFrame:
+def entries(lines: DataFrame, outline: DataFrame | None = None, *, keep=("line",)) -> DataFrame:
     """Parse lines into entries: ``file_id, line_no, datetime, log`` plus ``keep`` columns.
 
     ``lines`` carries the option columns ``sep``, ``zone`` and ``with_date_field``.
     Files with a header violation give no rows.  Every other non-directive line
     gives one row: a valid record with its UTC instant and field map, or an error
-    record with a null ``datetime`` and ``{"_error": line}``.
+    record with a null ``datetime`` and ``{"_error": line}``.  ``outline`` is
+    :func:`headers.outline` of the files, if it is at hand; it may cover more lines of
+    the files than ``lines`` does.
     """
-    headers = hd.header_catalog(lines) if headers is None else headers
+    outline = hd.outline(lines) if outline is None else outline
     side = SizedSide(
-        accepted_headers(headers).select(
+        accepted_headers(hd.header_catalog(outline)).select(
             "file_id", "keep_names", "keep_idx", "date_idx", "time_idx", "has_date_field", "field_count"
         )
     )
     rows = data_lines(lines).join(side.hinted(), "file_id", "inner")
     rows = with_local_time(bind_fields(split_records(rows, "sep")))
     # Time-only files: look up the governing #Date (only those rows need it).
-    dates = hd.date_directives(lines).join(side.df.where(~F.col("has_date_field")).select("file_id"), "file_id", "left_semi")
+    undated = outline.join(side.df.where(~F.col("has_date_field")).select("file_id"), "file_id", "left_semi")
     rows = rows.withColumn("_undated", ~F.col("has_date_field") & F.col("time_of_day").isNotNull())
-    rows = infer_dates(carry_date_directive(rows, dates, needs="_undated"))
+    rows = infer_dates(carry_date_directive(rows, undated, needs="_undated"))
     rows = localize(rows, "zone")
     valid = F.col("datetime").isNotNull()
     return rows.select(

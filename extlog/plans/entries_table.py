@@ -32,7 +32,6 @@ from ..operators import headers as hd
 from ..operators import records as rc
 from ..operators.joins import SizedSide
 from ..sources import collection as col
-from .workspace import materialized
 
 LOG_SCHEMA = "file_id BIGINT, path STRING, landed_at TIMESTAMP, violation STRING, mark BIGINT"
 DATA_SCHEMA = "file_id BIGINT, path STRING, line_no INT, server_id BIGINT, datetime TIMESTAMP, log MAP<STRING, STRING>"
@@ -83,12 +82,11 @@ class EntriesTable:
         spark = self.spark
         ids = SizedSide(deliveries.select("file_id", "path", "landed_at"))
         # Only this run's deliveries are de-duplicated, not the whole history.
-        lines = col.distinct_lines(col.table(spark, tables_dir, "log_lines").join(
-            ids.hinted().select("file_id", "path"), "file_id"
-        ))
-        lines = col.with_options(lines, col.table(spark, tables_dir, "log_servers"))
-        headers = materialized(hd.header_catalog(lines))
-        entries = rc.entries(lines, headers, keep=("path", "server_id"))
+        shipped = col.table(spark, tables_dir, "log_lines").join(ids.hinted().select("file_id", "path"), "file_id")
+        servers = col.table(spark, tables_dir, "log_servers")
+        outline = hd.outline(col.with_options(col.shipped_lines(shipped), servers))
+        headers = hd.header_catalog(outline)
+        entries = rc.entries(col.with_options(col.distinct_lines(shipped), servers), outline, keep=("path", "server_id"))
         entries.select("file_id", "path", "line_no", "server_id", "datetime", "log").write.mode("overwrite").parquet(
             self._dir("data", run)
         )

@@ -31,6 +31,7 @@ class Collection:
         self.spark = spark
         self.tables_dir = tables_dir
         self._lines = None
+        self._outline = None
         self._headers = None
         self._entries = None
 
@@ -45,11 +46,19 @@ class Collection:
             self._lines = col.with_options(col.distinct_lines(lines), self.table("log_servers"))
         return self._lines
 
+    @property
+    def outline(self) -> DataFrame:
+        """Directive lines and extent of each current delivery, from one pass over the lines as shipped."""
+        if self._outline is None:
+            lines = col.current_lines(col.shipped_lines(self.table("log_lines")), self.table("log_files"))
+            self._outline = hd.outline(col.with_options(lines, self.table("log_servers")))
+        return self._outline
+
     @property
     def headers(self) -> DataFrame:
         """One header row per current delivery with lines, computed once: later stages reuse it."""
         if self._headers is None:
-            self._headers = materialized(hd.header_catalog(self.lines))
+            self._headers = materialized(hd.header_catalog(self.outline))
         return self._headers
 
     def quarantine(self) -> DataFrame:
@@ -63,12 +72,12 @@ class Collection:
         """``path, line_no, server_id, datetime, log`` plus ``line``, ``received_at``, ``local_time``."""
         if self._entries is None:
             keep = ("path", "server_id", "line", "received_at", "local_time")
-            self._entries = rc.entries(self.lines, self.headers, keep=keep)
+            self._entries = rc.entries(self.lines, self.outline, keep=keep)
         return self._entries
 
     def entries_with(self, *keep: str) -> DataFrame:
         """Entries keeping extra columns of the parse (``values``, ``field_count``, ``line``, ...)."""
-        return rc.entries(self.lines, self.headers, keep=keep)
+        return rc.entries(self.lines, self.outline, keep=keep)
 
     def valid(self) -> DataFrame:
         """Valid records only."""

@@ -17,12 +17,16 @@ from ..operators import records as rc
 from ..operators.joins import SizedSide
 from ..sources import collection as col
 from ..sources import files as fl
-from .workspace import materialized
 
 
-def _lines(spark: SparkSession, tables_dir: str, **opts) -> DataFrame:
+def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = col.distinct_lines(col.table(spark, tables_dir, "log_lines"))
-    return col.with_options(lines, col.table(spark, tables_dir, "log_servers"), **opts)
+    return col.with_options(lines, col.table(spark, tables_dir, "log_servers"))
+
+
+def _outline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Directive lines and extent of every delivery, read with default options."""
+    return hd.outline(col.shipped_lines(col.table(spark, tables_dir, "log_lines")))
 
 
 # Data lines stated in SQL over the raw log_lines table, for tests: each (file_id, line_no) once,
@@ -51,12 +55,12 @@ def split_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.select("file_id", "line_no", "values")
 
 
-def _bound(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lines = _lines(spark, tables_dir)
-    heads = rc.layout(hd.header_catalog(lines).where(F.size("fields") > 0))
+def _bound(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    outline = _outline(spark, tables_dir)
+    heads = rc.layout(hd.header_catalog(outline).where(F.size("fields") > 0))
     heads = heads.select("file_id", "keep_names", "keep_idx", "date_idx", "time_idx", "has_date_field", "field_count")
-    rows = rc.split_records(rc.data_lines(lines), "sep").join(SizedSide(heads).hinted(), "file_id")
-    return rc.bind_fields(rows), lines
+    rows = rc.split_records(rc.data_lines(_lines(spark, tables_dir)), "sep").join(SizedSide(heads).hinted(), "file_id")
+    return rc.bind_fields(rows), outline
 
 
 def bound_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -74,71 +78,71 @@ def local_times(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def date_directive_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every well-formed #Date line of every delivery, parsed, with its header flag."""
-    lines = col.distinct_lines(col.table(spark, tables_dir, "log_lines"))
-    return hd.date_directives(lines)
+    return hd.date_directives(_outline(spark, tables_dir))
 
 
 def governing_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each data line with the nearest #Date line above it in its file."""
     lines = col.distinct_lines(col.table(spark, tables_dir, "log_lines"))
     rows = rc.data_lines(lines).select("file_id", "line_no")
-    out = rc.carry_date_directive(rows, hd.date_directives(lines))
+    out = rc.carry_date_directive(rows, _outline(spark, tables_dir))
     return out.select("file_id", "line_no", F.col("directive_line_no").cast("int"), "date_directive")
 
 
 def rolled_over_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Time-only records dated from their governing #Date, rolled past midnight when earlier."""
-    rows, lines = _bound(spark, tables_dir)
+    rows, outline = _bound(spark, tables_dir)
     rows = rc.with_local_time(rows.where(~F.col("has_date_field")))
     rows = rows.where(F.col("time_of_day").isNotNull())
-    rows = rc.carry_date_directive(rows, hd.date_directives(lines)).where(F.col("date_directive").isNotNull())
+    rows = rc.carry_date_directive(rows, outline).where(F.col("date_directive").isNotNull())
     rows = rows.withColumn("local_time", tp.rolled_local_time("date_directive", "time_of_day"))
     return rows.select("file_id", "line_no", "date_directive", "local_time")
 
 
 def header_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each delivery's header: version, field names and header date."""
-    lines = col.distinct_lines(col.table(spark, tables_dir, "log_lines"))
-    return hd.header_catalog(lines).select("file_id", "version", "fields", "date_directive")
+    return hd.header_catalog(_outline(spark, tables_dir)).select("file_id", "version", "fields", "date_directive")
 
 
 def field_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which delivery declares which field at which position."""
-    lines = col.distinct_lines(col.table(spark, tables_dir, "log_lines"))
-    return hd.field_catalog(hd.header_catalog(lines))
+    return hd.field_catalog(hd.header_catalog(_outline(spark, tables_dir)))
 
 
 def header_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each delivery's first header violation without and with the date-field requirement."""
-    lines = col.distinct_lines(col.table(spark, tables_dir, "log_lines"))
-    return hd.validate(hd.header_catalog(lines))
+    return hd.validate(hd.header_catalog(_outline(spark, tables_dir)))
 
 
-def _scan(spark: SparkSession, tables_dir: str, sep_name: str | None) -> DataFrame:
-    lines = _lines(spark, tables_dir, zone="UTC", with_date_field=False)
+def _scan(spark: SparkSession, tables_dir: str, sep_name: str | None, outline: DataFrame | None = None) -> DataFrame:
+    """Entries of all deliveries, or of those with one separator, read with default options."""
+    lines = col.table(spark, tables_dir, "log_lines")
+    servers = col.table(spark, tables_dir, "log_servers")
     if sep_name is not None:
-        servers = col.table(spark, tables_dir, "log_servers").where(F.col("sep") == sep_name)
+        servers = servers.where(F.col("sep") == sep_name)
         lines = lines.join(SizedSide(servers.select("server_id")).hinted(), "server_id", "left_semi")
-    return lines
+    outline = hd.outline(col.shipped_lines(lines).withColumn("with_date_field", F.lit(False))) if outline is None else outline
+    lines = col.with_options(col.distinct_lines(lines), servers, zone="UTC", with_date_field=False)
+    return rc.entries(lines, outline, keep=()).select("file_id", "line_no", "datetime", "log")
 
 
 def scan_space_delimited(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Entries of every space-delimited delivery, read with default options."""
-    return rc.entries(_scan(spark, tables_dir, "space"), keep=()).select("file_id", "line_no", "datetime", "log")
+    return _scan(spark, tables_dir, "space")
 
 
 def scan_tab_delimited(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Entries of every tab-delimited delivery, values holding bare spaces."""
-    return rc.entries(_scan(spark, tables_dir, "tab"), keep=()).select("file_id", "line_no", "datetime", "log")
+    return _scan(spark, tables_dir, "tab")
 
 
 def scan_all_layouts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Entries of every delivery of every layout in one table, with the file's field count."""
-    lines = _scan(spark, tables_dir, None)
-    heads = materialized(hd.header_catalog(lines))
-    out = rc.entries(lines, heads, keep=())
-    counts = heads.select("file_id", F.coalesce(F.size("fields"), F.lit(0)).cast("int").alias("field_count"))
-    return out.join(counts, "file_id").select("file_id", "line_no", "datetime", "log", "field_count")
+    outline = _outline(spark, tables_dir).withColumn("with_date_field", F.lit(False))
+    counts = SizedSide(hd.header_catalog(outline).select(
+        "file_id", F.coalesce(F.size("fields"), F.lit(0)).cast("int").alias("field_count")
+    ))
+    return _scan(spark, tables_dir, None, outline).join(counts.hinted(), "file_id").select("file_id", "line_no", "datetime", "log", "field_count")
 
 
 def scan_log_files(spark: SparkSession, paths, log_servers: DataFrame, *, zone: str | None = "UTC",
@@ -171,18 +175,18 @@ def read_log_folder(spark: SparkSession, folder: str, *, sep: str = " ", zone: s
     """
     files = spark.read.option("recursiveFileLookup", "true").format("text").load(folder)
     lines = fl.with_read_options(fl.positioned_lines(files), sep=sep, zone=zone, with_date_field=with_date_field)
-    headers = materialized(hd.header_catalog(lines))
+    outline = hd.outline(lines)
     if strict:
+        headers = hd.header_catalog(outline)
         broken = headers.select("file_id", hd.violation(headers).alias("violation")).where("violation is not null")
         if first := broken.orderBy("file_id").first():
             raise LogFormatError(f"{first.file_id}: {first.violation}")
     whole = F.url_decode(F.replace(F.col("file_id"), F.lit("+"), F.lit("%2B")))
     below = F.substring_index(whole, folder.rstrip("/").rpartition(":")[2] + "/", -1)
-    return rc.entries(lines, headers, keep=()).select(below.alias("path"), "datetime", "log")
+    return rc.entries(lines, outline, keep=()).select(below.alias("path"), "datetime", "log")
 
 
 def selected_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Client, request and response fields of every scanned entry, by exact name; absent ones null."""
     names = ("c-ip", "cs-method", "cs-uri-stem", "sc-status", "sc-bytes", "time-taken")
-    entries = rc.entries(_scan(spark, tables_dir, None), keep=())
-    return entries.select("file_id", "line_no", "datetime", *[rc.field(n).alias(n) for n in names])
+    return _scan(spark, tables_dir, None).select("file_id", "line_no", "datetime", *[rc.field(n).alias(n) for n in names])

@@ -115,9 +115,8 @@ def log_file_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def directive_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each kind of directive line in current deliveries, in headers and later."""
     c = Collection(spark, tables_dir)
-    lines = c.lines
-    extent = hd.header_extent(lines).select("file_id", "header_end")
-    d = lines.where(lf.is_directive("line")).select(
+    extent = hd.header_extent(c.outline).select("file_id", "header_end")
+    d = c.outline.where(F.col("line").isNotNull()).select(
         "file_id", "line_no", F.regexp_extract("line", "^#([^:]*)", 1).alias("name")
     )
     d = d.join(extent, "file_id", "left").withColumn(
@@ -168,14 +167,14 @@ def layout_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     accepted = c.headers.where(hd.violation().isNull()).select(
         "file_id", "header_end", F.col("fields").alias("header_fields")
     )
-    head_value = hd.directives(c.lines).where(F.col("in_header") & (F.col("name") == lf.FIELDS))
+    head_value = hd.directives(c.outline).where(F.col("in_header") & (F.col("name") == lf.FIELDS))
     head_value = head_value.groupBy("file_id").agg(F.max(F.struct("line_no", "value"))["value"].alias("header_value"))
     later = (
-        c.lines.where(F.col("line").startswith(lf.FIELDS))
+        c.outline.where(F.col("line").startswith(lf.FIELDS))
         .join(accepted, "file_id")
+        .join(c.table("log_files").select("file_id", "path"), "file_id")
         .where(F.col("header_end").isNotNull() & (F.col("line_no") > F.col("header_end")))
         .select("file_id", "line_no", "path", lf.directive_name("line").alias("name"), lf.directive_value("line").alias("value"))
-        .where(F.col("line").startswith("#"))
     )
     later = later.select(
         "file_id",

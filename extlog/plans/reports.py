@@ -256,7 +256,7 @@ def requests_by_host_domain(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests per server and requested host, matched to hosted sites."""
     c = Collection(spark, tables_dir)
     raw = F.coalesce(fd.get(fd.HOST), fd.get(fd.HOST_HEADER))
-    host = F.when(raw != "-", F.regexp_replace(fd.ascii_lower(raw), ":[0-9]+$", ""))
+    host = F.when(raw != "-", F.regexp_replace(fd.ascii_lower(raw), r":[0-9]+\z", ""))
     counts = c.valid().groupBy("server_id", host.alias("host")).agg(F.count(F.lit(1)).alias("requests"))
     sites = SizedSide(c.table("web_sites").select(F.col("domain").alias("host"), F.col("site_id").alias("host_site_id")))
     servers = SizedSide(c.table("log_servers").select("server_id", "site_id"))
@@ -273,19 +273,20 @@ def requests_by_host_domain(spark: SparkSession, tables_dir: str) -> DataFrame:
 def query_param_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per site and query parameter name: records using it and total occurrences.
 
-    Names are exploded in place; the first aggregation (by record and name) is
-    mostly done map-side, since a record's names come from one row.
+    Each record gives its distinct names once and every occurrence once, so only counts
+    per site and name are shuffled.
     """
     e = sited_entries(spark, tables_dir)
     q = fd.get(fd.URI_QUERY)
     e = e.where(q.isNotNull() & (q != "-"))
-    parts = e.select("site_id", "path", "line_no", F.explode(F.split(q, "&", -1)).alias("part"))
-    names = parts.select("site_id", "path", "line_no", F.substring_index("part", "=", 1).alias("name")).where(
-        F.col("name") != ""
-    )
-    per_record = names.groupBy("site_id", "path", "line_no", "name").agg(F.count(F.lit(1)).alias("n"))
-    return per_record.groupBy("site_id", "name").agg(
-        F.count(F.lit(1)).alias("records"), F.sum("n").cast("bigint").alias("occurrences")
+    names = F.transform(F.split(q, "&", -1), lambda part: F.substring_index(part, "=", 1))
+    counted = lambda name, record: F.struct(name.alias("name"), F.lit(record).alias("record"))
+    seen = e.select("site_id", names.alias("names")).select("site_id", F.inline(F.concat(
+        F.transform(F.array_distinct("names"), lambda name: counted(name, True)),
+        F.transform("names", lambda name: counted(name, False)),
+    )))
+    return seen.where(F.col("name") != "").groupBy("site_id", "name").agg(
+        F.count_if("record").alias("records"), F.count_if(~F.col("record")).alias("occurrences")
     )
 
 

@@ -32,6 +32,11 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
 
 
+def shipped_lines(log_lines: DataFrame) -> DataFrame:
+    """Every line as it came, resent copies included, the byte-order mark removed from line 1."""
+    return log_lines.withColumn("line", lf.strip_bom("line", "line_no"))
+
+
 def distinct_lines(log_lines: DataFrame) -> DataFrame:
     """Each (file_id, line_no) once, the byte-order mark removed from line 1.
 
@@ -41,7 +46,7 @@ def distinct_lines(log_lines: DataFrame) -> DataFrame:
     keys = [c for c in log_lines.columns if c != "received_at"]
     received = [F.min("received_at").alias("received_at")] if "received_at" in log_lines.columns else []
     once = log_lines.groupBy(*keys).agg(*received) if received else log_lines.distinct()
-    return once.withColumn("line", lf.strip_bom("line", "line_no"))
+    return shipped_lines(once)
 
 
 def server_options(log_servers: DataFrame) -> DataFrame:
