@@ -11,6 +11,9 @@ from ..functions import timeparse as tp
 from .ingest import Collection
 from .workspace import materialized, run_dir
 
+# Columns of the wide table that every record has, whatever its file declares.
+RECORD_COLUMNS = ("path", "line_no", "server_id", "datetime")
+
 
 def render_entry(datetime="datetime", log="log") -> Column:
     """``Time: <UTC instant or null>, Log: {k=v, ...}`` with keys in code point order."""
@@ -50,10 +53,34 @@ def declared_field_names(headers: DataFrame) -> list[str]:
     return sorted(r["f"] for r in names.collect())
 
 
+def storable_names(names: list[str]) -> list[str]:
+    """A column name per field name that no other column has.
+
+    Spark compares column names without case, so a field that differs from another
+    column only in case gets underscores added.
+    """
+    taken, out = set(RECORD_COLUMNS), []
+    for name in names:
+        while name.lower() in taken:
+            name += "_"
+        taken.add(name.lower())
+        out.append(name)
+    return out
+
+
 def wide_table(entries: DataFrame, names: list[str]) -> DataFrame:
-    """One string column per field name, null where the record's file lacks it."""
-    cols = [F.try_element_at(F.col("log"), F.lit(n)).alias(n) for n in names]
-    return entries.select("path", "line_no", "server_id", "datetime", *cols)
+    """One string column per field name, null where the record's file lacks it; see :func:`storable_names`."""
+    cols = [F.try_element_at(F.col("log"), F.lit(n)).alias(c) for n, c in zip(names, storable_names(names))]
+    return entries.select(*RECORD_COLUMNS, *cols)
+
+
+def write_wide_table(entries: DataFrame, names: list[str], path: str) -> DataFrame:
+    """Write the wide table partitioned by server, and read it back with the fields named as declared."""
+    wide = wide_table(entries, names)
+    wide.hint("rebalance", "server_id").write.mode("overwrite").partitionBy("server_id").parquet(path)
+    back = entries.sparkSession.read.schema(wide.schema).parquet(path)
+    columns = [F.col("`" + c.replace("`", "``") + "`") for c in wide.columns]
+    return back.select(*columns).toDF(*RECORD_COLUMNS, *names)
 
 
 def log_wide_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,8 +89,4 @@ def log_wide_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     c = Collection(spark, tables_dir)
     names = declared_field_names(c.headers.where(hd.violation().isNull()))
-    wide = wide_table(c.valid(), names)
-    out = run_dir(spark, "wide")
-    wide.hint("rebalance", "server_id").write.mode("overwrite").partitionBy("server_id").parquet(out)
-    back = spark.read.parquet(out)
-    return back.select("path", "line_no", F.col("server_id").cast("bigint"), "datetime", *[F.col(f"`{n}`") for n in names])
+    return write_wide_table(c.valid(), names, run_dir(spark, "wide"))
