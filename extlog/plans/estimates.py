@@ -7,8 +7,8 @@ a third of all records costs no more shuffle than any other.
 * distinct clients: HyperLogLog sketches at 2^14 registers (about 0.8% relative
   standard error; small counts are kept as exact coupon lists);
 * time-taken quantiles: Greenwald-Khanna summaries at 1/1000 rank error;
-* heavy-hitter paths: counts per (site, path) are combined map-side and kept
-  when they reach one percent of the site's requests.
+* heavy-hitter paths: frequent-item sketches of up to 10,000 paths, whose counts
+  are off by less than 0.05% of the site's requests.
 
 The alerts and the forecast work on hourly counts per server or site, which
 are a few thousand rows per server and month whatever the traffic.
@@ -16,6 +16,8 @@ are a few thousand rows per server and month whatever the traffic.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -32,6 +34,8 @@ HLL_LG_K = 14
 QUANTILE_ACCURACY = 1000
 # Share of a site's requests from which a path counts as a heavy hitter.
 HEAVY_SHARE = 0.01
+# Paths that a frequent-item sketch keeps track of; a count's error is at most 3.5 / this of all requests.
+TRACKED_PATHS = 10_000
 
 
 def approx_distinct_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,18 +62,13 @@ def approx_time_taken_quantiles(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def approx_top_uris(spark: SparkSession, tables_dir: str, share: float = HEAVY_SHARE) -> DataFrame:
-    """Paths taking at least ``share`` of their site's requests, with their request counts.
-
-    Counts per (site, path) are partial-aggregated in each task before the
-    shuffle; the site totals come from the same counts.
-    """
+    """Paths estimated to take at least ``share`` of their site's requests, with their estimated counts."""
     e = sited_entries(spark, tables_dir).select("site_id", fd.get(fd.URI_STEM).alias("uri"))
-    counts = materialized(
-        e.where(F.col("uri").isNotNull()).groupBy("site_id", "uri").agg(F.count(F.lit(1)).alias("requests"))
-    )
-    totals = SizedSide(counts.groupBy("site_id").agg(F.sum("requests").alias("n")))
-    out = counts.join(totals.hinted(), "site_id").where(F.col("requests") >= F.col("n") * F.lit(share))
-    return out.select("site_id", "uri", F.col("requests").cast("bigint").alias("requests_estimate"))
+    # At most 1 / share paths can reach the share; twice as many leave room for the sketch's error.
+    most = F.expr(f"approx_top_k(uri, {math.ceil(2 / share)}, {TRACKED_PATHS})")
+    sites = e.where(F.col("uri").isNotNull()).groupBy("site_id").agg(F.count(F.lit(1)).alias("n"), most.alias("top"))
+    out = sites.select("site_id", "n", F.inline("top").alias("uri", "requests_estimate"))
+    return out.where(F.col("requests_estimate") >= F.col("n") * F.lit(share)).drop("n")
 
 
 def hourly_counts(records: DataFrame, key: str) -> DataFrame:

@@ -7,7 +7,7 @@ from datetime import datetime, timedelta, timezone
 import pandas as pd
 import pytest
 
-from extlog.plans import reports
+from extlog.plans import estimates, reports
 from tests.test_ingest_bruteforce import expected_entries
 
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
@@ -116,3 +116,16 @@ def test_time_taken_percentiles(spark, tables, records):
     }
     got = reports.time_taken_percentiles(spark, tables, min_count=5).collect()
     assert {(r.site_id, r.uri): tuple(r)[2:] for r in got} == want
+
+
+def test_approximate_top_uris(spark, tables, records):
+    counts = defaultdict(Counter)
+    for _, site, _, log in records:
+        if "cs-uri-stem" in log:
+            counts[site][log["cs-uri-stem"]] += 1
+    got = {(r.site_id, r.uri): r.requests_estimate for r in estimates.approx_top_uris(spark, tables).collect()}
+    for (site, uri), estimate in got.items():
+        total = counts[site].total()
+        assert counts[site][uri] >= 0.005 * total
+        assert abs(estimate - counts[site][uri]) <= 0.005 * total
+    assert {(s, u) for s, uris in counts.items() for u, n in uris.items() if n >= 0.015 * uris.total()} <= got.keys()
