@@ -17,10 +17,14 @@ def _fresh_table(spark: SparkSession, name: str) -> et.EntriesTable:
     return et.EntriesTable(spark, job_dir(spark, name, uuid.uuid4().hex[:8]))
 
 
-def log_ingest_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ingest deliveries one UTC landing day per run until none is left; the final table."""
-    table = et.ingest_incrementally(spark, tables_dir, _fresh_table(spark, "incremental").root)
-    return table.entries()
+def log_ingest_incremental(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Ingest deliveries one UTC landing day per run until none is left; the final table.
+
+    With ``table_dir`` the table is kept there: a job that was stopped, or is run again
+    after more deliveries landed, goes on from the last committed run.
+    """
+    root = table_dir or _fresh_table(spark, "incremental").root
+    return et.ingest_incrementally(spark, tables_dir, root).entries()
 
 
 def log_redelivery_merge(spark: SparkSession, tables_dir: str) -> DataFrame:

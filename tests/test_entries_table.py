@@ -6,7 +6,7 @@ import uuid
 from pyspark.sql import functions as F
 
 from extlog.plans import entries_table as et
-from extlog.plans import ingest
+from extlog.plans import ingest, maintenance
 
 
 def _written(df, root):
@@ -30,8 +30,8 @@ def test_incremental_ingest_resumes_after_a_stop(spark, data_dir, tmp_path):
     # A run stopped after writing rows but before its log: its rows must not count.
     run, _ = table.last_run()
     spark.read.parquet(table._dir("data", run)).write.mode("overwrite").parquet(table._dir("data", run + 1))
-    et.ingest_incrementally(spark, sf, root)
-    _same(et.EntriesTable(spark, root).entries(), full, str(tmp_path / "cmp"))
+    _same(maintenance.log_ingest_incremental(spark, sf, root), full, str(tmp_path / "cmp"))
+    assert et.EntriesTable(spark, root).last_run()[0] > run
 
 
 def test_backfill_and_merge_keep_the_table(spark, data_dir, tmp_path):
