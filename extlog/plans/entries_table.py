@@ -32,6 +32,7 @@ from ..operators import headers as hd
 from ..operators import records as rc
 from ..operators.joins import SizedSide
 from ..sources import collection as col
+from .workspace import materialized
 
 LOG_SCHEMA = "file_id BIGINT, path STRING, landed_at TIMESTAMP, violation STRING, mark BIGINT"
 DATA_SCHEMA = "file_id BIGINT, path STRING, line_no INT, server_id BIGINT, datetime TIMESTAMP, log MAP<STRING, STRING>"
@@ -69,11 +70,14 @@ class EntriesTable:
         w = Window.partitionBy("path").orderBy(F.col("landed_at").desc(), F.col("file_id").desc())
         return per_file.withColumn("_r", F.row_number().over(w)).where("_r = 1").select("file_id", "run")
 
+    def data(self) -> DataFrame:
+        """The rows of all runs, replaced ones and those of a stopped run among them."""
+        return self.spark.read.schema(f"{DATA_SCHEMA}, run INT").parquet(self._dir("data"))
+
     def entries(self) -> DataFrame:
         """The table as readers see it: ``path, line_no, server_id, datetime, log``."""
-        data = self.spark.read.schema(f"{DATA_SCHEMA}, run INT").parquet(self._dir("data"))
         force = SizedSide(self.in_force())
-        return data.join(force.hinted(), ["file_id", "run"], "left_semi").select(
+        return self.data().join(force.hinted(), ["file_id", "run"], "left_semi").select(
             "path", "line_no", "server_id", "datetime", "log"
         )
 
@@ -130,20 +134,22 @@ def ingest_incrementally(spark: SparkSession, tables_dir: str, root: str, max_ru
 def merge_redeliveries(spark: SparkSession, tables_dir: str, table: EntriesTable) -> DataFrame:
     """Merge every re-delivered path into ``table`` and report each replacement.
 
-    Each delivery of a path delivered more than once is parsed (as one run) so
-    its entries can be counted; the table then holds the kept delivery's rows
-    for that path.  Repeating the merge adds a run with the same rows and
-    leaves the table as it was.
+    Deliveries of those paths that no run has parsed yet are parsed, as one run; rows of
+    the others are counted where they are.  Readers then find the kept delivery's rows
+    for each path and none of the replaced ones'.  Repeating the merge parses nothing.
     """
     files = col.table(spark, tables_dir, "log_files")
     multi = files.groupBy("path").agg(F.count(F.lit(1)).alias("_n")).where("_n >= 2").select("path")
     redelivered = files.join(multi, "path", "left_semi")
-    run, mark = table.last_run()
-    table.commit_run(run + 1, tables_dir, redelivered, mark)
-    data = spark.read.parquet(table._dir("data", run + 1))
-    rows = data.groupBy("file_id").agg(F.count(F.lit(1)).alias("rows"))
-    log = spark.read.parquet(table._dir("log", run + 1))
-    per = log.join(rows, "file_id", "left").withColumn("rows", F.coalesce("rows", F.lit(0)))
+    new = materialized(redelivered.join(table.log().select("file_id"), "file_id", "left_anti"))
+    if not new.isEmpty():
+        run, mark = table.last_run()
+        table.commit_run(run + 1, tables_dir, new, mark)
+    latest = table.log().join(multi, "path", "left_semi").groupBy("file_id", "path", "landed_at").agg(
+        F.max(F.struct("run", "violation")).alias("last")
+    ).select("file_id", "path", "landed_at", "last.*")
+    rows = table.data().groupBy("file_id", "run").agg(F.count(F.lit(1)).alias("rows"))
+    per = latest.join(rows, ["file_id", "run"], "left").withColumn("rows", F.coalesce("rows", F.lit(0)))
     w = Window.partitionBy("path").orderBy(F.col("landed_at").desc(), F.col("file_id").desc())
     per = per.withColumn("_kept", F.row_number().over(w) == 1)
     return per.groupBy("path").agg(

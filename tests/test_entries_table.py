@@ -44,5 +44,7 @@ def test_backfill_and_merge_keep_the_table(spark, data_dir, tmp_path):
     table.commit_run(0, sf, col.current_deliveries(files), None)
     et.backfill(spark, sf, table, "2026-03-05", "2026-03-20")
     et.merge_redeliveries(spark, sf, table)
+    merged = table.last_run()
     et.merge_redeliveries(spark, sf, table)
+    assert table.last_run() == merged
     _same(table.entries(), full, str(tmp_path / "cmp"))
