@@ -34,7 +34,8 @@ from pyspark.sql import types as T
 
 from .tables import free_name, read, stored
 
-MIN_WORDS = 10
+#: Every line with a word in it counts, however short.
+MIN_WORDS = 1
 
 #: Odd multipliers for combining two ranks into that of the longer run.
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
@@ -115,7 +116,8 @@ def without_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS, text: str
         F.explode(runs_of(F.col(text))).alias(made),
     ).select("doc", f"{made}.*"), "line-runs")
     place = F.struct("doc", "start")
-    first = suffixes.groupBy("name", "check").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("copies")).where("copies > 1")
+    # Read back from files, so that a join on a very common line can be split over tasks.
+    first = stored(suffixes.groupBy("name", "check").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("copies")).where("copies > 1"), "first-copies")
     later = suffixes.join(first, ["name", "check"]).where(place > F.col("first"))
     cut = later.groupBy(F.col("doc.row").alias(row)).agg(F.collect_set(F.struct("start", "end")).alias(cuts))
 

@@ -39,3 +39,10 @@ def test_rows_without_ids_and_repeated_rows(spark):
     assert sorted(r.n for r in got) == [0, 0, 1, 1] or sorted(r.n for r in got) == [0, 0, 2, 2]
     assert [r.text for r in got if r.doc_id == 4 and r.text.startswith("a line")] == [text]
     assert line_runs.without_repeated_runs(docs.limit(0)).count() == 0
+
+
+def test_short_repeated_lines_are_deleted(spark):
+    texts = ["Read more\nfirst text", "second text\n\nRead more", "Read more\nRead more\nthird text"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = sorted(line_runs.without_repeated_runs(docs, deleted="n").collect())
+    assert [(r.text, r.n) for r in got] == [("Read more\nfirst text", 0), ("second text\n", 1), ("third text", 2)]
