@@ -11,6 +11,7 @@ Null texts count as empty: no words, so they fail the least-length rule.
 
 from __future__ import annotations
 
+from functools import cache
 from itertools import count
 
 import numpy as np
@@ -42,8 +43,12 @@ POLICIES = {
 
 SPACE = b" \t\n\r\x0b\x0c"
 SYMBOLS = b"#*$%&|<>"
-UPPER = bytes(range(ord("A"), ord("Z") + 1))
-LOWER = UPPER.lower()
+
+
+@cache
+def letter_kinds() -> np.ndarray:
+    """For every code point 2 if it is a capital, 1 if another letter of any script, else 0."""
+    return np.fromiter((2 if c.isupper() else c.isalpha() for c in map(chr, range(0x110000))), np.uint8, 0x110000)
 
 
 def repeated_words(words: list[bytes], width: int = 3) -> int:
@@ -71,10 +76,10 @@ def measure(text: str | None) -> tuple[int, ...]:
     words = raw.split()
     without = lambda chars: len(raw) - len(raw.translate(None, chars))
     lines = [x for x in raw.split(b"\n") if x.strip(SPACE)]
-    upper = without(UPPER)
+    kinds = letter_kinds()[np.frombuffer((text or "").encode("utf-32-le"), np.uint32)]
     return (
         len(words), len(text or "") - without(SPACE), without(SYMBOLS), len(lines), len(lines) - len(set(lines)),
-        repeated_words(words), upper, upper + without(LOWER),
+        repeated_words(words), int(np.count_nonzero(kinds == 2)), int(np.count_nonzero(kinds)),
     )
 
 

@@ -37,3 +37,12 @@ def test_ablation_counts_what_each_rule_rejects(spark):
     got = {r.rule: (r.rejected, r.rejected_alone) for r in quality.ablation(bits, "v1").collect()}
     assert got["few_words"] == (3, 2) and got["capitals"] == (2, 1) and got["symbols"] == (0, 0)
     assert [quality.passes(F.lit(few | caps), p) is not None for p in quality.POLICIES]
+
+
+def test_capitals_are_compared_with_letters_of_every_script(spark):
+    clean = ["NATO: мы долго шли вдоль тихой реки", "USA: ο ήλιος έδυε πίσω από το βουνό", "UN: كان الطريق طويلا بين الجبال", "A storm came over the hills"]
+    loud = ["МЫ ДОЛГО ШЛИ вдоль РЕКИ", "A STORM CAME over THE HILLS"]
+    docs = spark.createDataFrame([(t,) for t in clean + loud], "text string")
+    measured, led = quality.ledger(docs)
+    failed = measured.where(F.col(f"{led}.fail_bits").bitwiseAND(F.lit(quality.BIT["capitals"])) != 0)
+    assert {r.text for r in failed.collect()} == set(loud)
