@@ -11,7 +11,8 @@ its own threshold is retrieved.
 A retrieved item is verified on its whole text: ``SIMILARITY`` of its shingles of
 five words must occur in the document, and of both the question and the answer.
 The answer is the item's last sentence, the question what comes before; an item of
-one sentence is halved.  Thresholds are low enough that no item passing the
+one sentence is halved.  Texts and parts of under five words must occur as they are,
+so an item of one word is found wherever that word is.  Thresholds are low enough that no item passing the
 verification is missed by the search if it lies within a stretch up to a quarter
 longer than the longest item.
 
@@ -54,9 +55,9 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").lower().encode().translate(_PARTING).split()
 
 
-def shingles(words: list[bytes]) -> set[tuple[bytes, ...]]:
-    """All runs of five words; of a shorter text, the whole."""
-    return {tuple(words[i : i + SHINGLE]) for i in range(max(1, len(words) - SHINGLE + 1))} if words else set()
+def shingles(words: list[bytes], size: int = SHINGLE) -> set[tuple[bytes, ...]]:
+    """All runs of ``size`` words; of a shorter text, the whole."""
+    return {tuple(words[i : i + size]) for i in range(max(1, len(words) - size + 1))} if words else set()
 
 
 def question_and_answer(text: str) -> tuple[list[bytes], list[bytes]]:
@@ -138,9 +139,14 @@ class Index:
         words = words_of(text)
         if not (candidates := self.retrieved(words)):
             return []
-        own, out = shingles(words), []
+        own, out = {}, []  # the document's runs of words by their length
         for i in sorted(candidates):
-            shares = [len(s & own) / len(s) for s in self.sets[i] if s]
+            shares = []
+            for s in filter(None, self.sets[i]):
+                size = len(next(iter(s)))
+                if size not in own:
+                    own[size] = shingles(words, size)
+                shares.append(len(s & own[size]) / len(s))
             if min(shares) >= SIMILARITY - 1e-9:
                 out.append((self.items[i][0], shares[0]))
         return out

@@ -23,7 +23,8 @@ def test_search_finds_what_comparing_all_finds(spark, monkeypatch):
         docs.append(" ".join(words))
 
     def slow(text):
-        own = dc.shingles(dc.words_of(text))
+        words = dc.words_of(text)
+        own = {tuple(words[i : i + n]) for n in range(1, 6) for i in range(len(words) - n + 1)}
         for i, t in items:
             if dc.words_of(t):
                 parts = [dc.shingles(w) for w in (dc.words_of(t), *dc.question_and_answer(t)) if w]
@@ -41,3 +42,11 @@ def test_search_finds_what_comparing_all_finds(spark, monkeypatch):
     assert clean.columns == table.columns
     assert sorted(r.doc_id for r in clean.collect()) == [k for k, found in got.items() if not found]
     assert dc.without_items(table, tests.limit(0)).count() == len(docs)
+
+
+def test_short_items_are_found():
+    items = ["What is the capital of France? Paris.", "Who wrote Faust?", "Define entropy", "Name the largest moon of Saturn: Titan"]
+    index = dc.Index(list(enumerate(items)))
+    for i, item in enumerate(items):
+        assert index.overlaps(f"Some words before it. {item} And many more words after it, as in any text.") == [(i, 1.0)]
+    assert index.overlaps("Who wrote it? Faust is the capital of moon France, Titan Saturn Paris.") == []
