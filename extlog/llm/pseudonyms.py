@@ -10,7 +10,9 @@ is revealed without the key.
   made to fit; separators stay in place;
 * telephone numbers and national identity numbers: all digits permuted;
 * IP addresses: permuted among all addresses;
-* dates: permuted among the days of the years 1900 to 2099, written the same way;
+* dates: permuted among the days of the years 1900 to 2099, written the same way: in
+  numbers with a four-digit year, or with an English, German, French or Spanish month name
+  (03/12 is read as 3 December, and 12/25 as 25 December);
 * e-mail addresses: the name becomes digits of a keyed hash at an example domain;
 * secrets such as access tokens: hexadecimal and letter-digit strings are replaced
   by a keyed hash of the same length.
@@ -28,12 +30,32 @@ from .tables import free_name, read
 
 ROUNDS = 8
 
+#: Month names, twelve of each kind.
+MONTHS = (
+    "January February March April May June July August September October November December "
+    "Jan Feb Mar Apr May Jun Jul Aug Sep Oct Nov Dec "
+    "Januar Februar März April Mai Juni Juli August September Oktober November Dezember "
+    "janvier février mars avril mai juin juillet août septembre octobre novembre décembre "
+    "enero febrero marzo abril mayo junio julio agosto septiembre octubre noviembre diciembre"
+).split()
+
+
+def date_pattern() -> str:
+    """Dates with a year from 1900 to 2099."""
+    year, part = "(?:19|20)[0-9]{2}", "(?:0?[1-9]|[12][0-9]|3[01])"
+    names = lambda of: "(?iu:" + "|".join(sorted({*of, "Sept"}, key=len, reverse=True)) + ")"
+    numbers = [f"{year}{s}{part}{s}{part}|{part}{s}{part}{s}{year}" for s in ("-", "/", r"\.")]
+    return (rf"(?<![0-9./-])(?:{'|'.join(numbers)})(?![0-9/-]|\.[0-9])"
+            rf"|(?<![0-9A-Za-z./-]){part}(?:st|nd|rd|th|er|\.)? (?:of |de )?{names(MONTHS)}\.?,? (?:de )?{year}(?![0-9-])"
+            rf"|(?<![0-9A-Za-z])(?=[A-Za-z]{{3,9}}\.? [0-9]){names(MONTHS[:24])}\.? {part}(?:st|nd|rd|th)?,? {year}(?![0-9-])")
+
+
 #: Kinds of private data and their patterns, tried in this order at each place of a text.
 PATTERNS = (
     ("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"),
     ("secret", r"(?<![A-Za-z0-9])(?=[A-Za-z_-]*[0-9])(?=[0-9_-]*[A-Za-z])[A-Za-z0-9_-]{32,}(?![A-Za-z0-9])"),
     ("ip", r"(?<![0-9.])(?:(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])(?!\.?[0-9])"),
-    ("date", r"(?<![0-9.-])(?:19|20)[0-9]{2}-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12][0-9]|3[01])(?![0-9-])"),
+    ("date", date_pattern()),
     ("phone", r"(?<![0-9A-Za-z])\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)[ .-]?)?[0-9]{2,4}(?:[ .-]?[0-9]{2,4}){1,4}(?![0-9])"
               r"|(?<![0-9A-Za-z])\([0-9]{3}\) ?[0-9]{3}[ .-][0-9]{4}(?![0-9])"
               r"|(?<![0-9A-Za-z.-])[0-9]{3}[.-][0-9]{3}[.-][0-9]{4}(?![0-9])"),
@@ -114,17 +136,67 @@ def permuted_ip(value: Column, key: str) -> Column:
 FIRST_DAY, DAYS, ROWS, COLUMNS = "1900-01-01", 73_049, 271, 270
 
 
+def date_parts(value: Column) -> Column:
+    """A date's day, its three parts as written, what stands around them, and where day and month are; the day is null if no calendar has it."""
+    part = r"[0-9]+|\p{L}{3,}"
+    split = F.struct(F.regexp_extract_all(value, F.lit(part), F.lit(0)).alias("parts"), F.split(value, part, -1).alias("between"))
+
+    def read_(s: Column) -> Column:
+        p = s["parts"]
+        year_first, name_first = F.length(p[0]).eqNullSafe(4) & p[0].rlike("^[0-9]"), p[0].rlike("^[^0-9]")
+        swapped = ~year_first & ~name_first & p[1].rlike("^(?:1[3-9]|[23][0-9])$")
+        month_at = F.when(name_first | swapped, 0).otherwise(1)
+        day_at = F.when(year_first, 2).when(name_first | swapped, 1).otherwise(0)
+        return F.struct(p.alias("parts"), s["between"].alias("between"), day_at.alias("day_at"), month_at.alias("month_at"),
+                        F.when(year_first, 0).otherwise(2).alias("year_at"), swapped.alias("swapped"))
+
+    def dated(s: Column) -> Column:
+        word = F.get(s["parts"], s["month_at"])
+        # A point after the day is German; names that languages share are looked up there first.
+        first = F.when(s["between"][1].startswith(". "), 24).otherwise(0)
+        lower = [m.lower() for m in MONTHS]
+        name = F.regexp_replace(F.lower(word), "^sept$", "sep")
+        here = F.array_position(F.slice(F.array(*map(F.lit, lower)), first + 1, F.lit(len(MONTHS))), name).cast("int")
+        at = F.when(here > 0, here + first).otherwise(F.array_position(F.array(*map(F.lit, lower)), name).cast("int"))
+        return bound(at, lambda a: s.withField("name_at", a).withField("day", F.try_to_date(F.concat_ws(
+            "-", F.get(s["parts"], s["year_at"]), F.lpad(F.when(a > 0, (a - 1) % 12 + 1).otherwise(word.try_cast("int")).cast("string"), 2, "0"),
+            F.lpad(F.get(s["parts"], s["day_at"]), 2, "0")), "yyyy-MM-dd")))
+
+    return bound(bound(split, read_), dated)
+
+
 def permuted_date(value: Column, key: str) -> Column:
-    """A day permuted among all days: the grid is permuted again until it gives a day in range."""
+    """A day permuted among all days: the grid is permuted again until it gives a day in range.
+
+    Dates that can only be read month first stay among those, so that different dates
+    get different pseudonyms.
+    """
     first = F.lit(FIRST_DAY).cast("date")
 
     def step(day: Column) -> Column:
         halves = feistel(F.floor(day / COLUMNS), day % COLUMNS, F.lit(ROWS), F.lit(COLUMNS), key, F.lit("date"))
         return bound(halves, lambda h: h["left"] * COLUMNS + h["right"])
 
-    day = F.datediff(F.try_to_date(value, "yyyy-MM-dd"), first).cast("long")
-    walked = F.aggregate(F.sequence(F.lit(1), F.lit(12)), step(day), lambda d, _: F.when(d >= DAYS, step(d)).otherwise(d))
-    return F.coalesce(F.date_format(F.date_add(first, walked.cast("int")), "yyyy-MM-dd"), value)
+    def moved(s: Column) -> Column:
+        out = lambda d: (d >= DAYS) | (s["swapped"] & (F.dayofmonth(F.date_add(first, d.cast("int"))) <= 12))
+        tries = F.sequence(F.lit(1), F.when(s["swapped"], 60).otherwise(12))
+        return F.date_add(first, F.aggregate(tries, step(F.datediff(s["day"], first).cast("long")), lambda d, _: F.when(out(d), step(d)).otherwise(d)).cast("int"))
+
+    def written(s: Column, day: Column) -> Column:
+        parts, named = s["parts"], s["name_at"] > 0
+        short = F.exists(parts, lambda p: p.rlike("^[0-9]$")) | (named & ~F.exists(parts, lambda p: p.startswith("0")))
+        number = lambda n: F.when(short, n.cast("string")).otherwise(F.lpad(n.cast("string"), 2, "0"))
+        word = F.get(parts, s["month_at"])
+        name = F.get(F.array(*map(F.lit, MONTHS)), F.floor((s["name_at"] - 1) / 12).cast("int") * 12 + F.month(day) - 1)
+        month = F.when(~named, number(F.month(day))).when(word == F.upper(word), F.upper(name)).otherwise(name)
+        n = F.dayofmonth(day)
+        ending = F.when(n.isin(1, 21, 31), "st").when(n.isin(2, 22), "nd").when(n.isin(3, 23), "rd").otherwise("th")
+        part = lambda i: F.when(s["day_at"] == i, number(n)).when(s["month_at"] == i, month).otherwise(F.year(day).cast("string"))
+        after = lambda i: F.when(s["day_at"] == i, F.regexp_replace(F.regexp_replace(s["between"][i + 1], F.lit("^(?:st|nd|rd|th)"), ending), "^er", "")
+                                 ).otherwise(s["between"][i + 1])
+        return F.concat(*[c for i in range(3) for c in (part(i), after(i))])
+
+    return F.coalesce(bound(date_parts(value), lambda s: bound(moved(s), lambda day: written(s, day))), value)
 
 
 def hashed_secret(value: Column, key: str) -> Column:
@@ -139,7 +211,7 @@ def is_valid(value: Column) -> Column:
     digits = F.regexp_replace(value, "[^0-9]", "")
     patterns = dict(PATTERNS)
     return (
-        F.when(value.rlike(rf"\A(?:{patterns['date']})\z"), F.try_to_date(value, "yyyy-MM-dd").isNotNull())
+        F.when(value.rlike(rf"\A(?:{patterns['date']})\z"), date_parts(value)["day"].isNotNull())
         .when(value.rlike(r"\A[0-9 -]+\z") & (F.length(digits) >= 13), check_sum(digits) == 0)
         .otherwise(True)
     )

@@ -46,3 +46,18 @@ def test_permutations_are_one_to_one(spark):
     moved = days.select(pseudonyms.permuted_date(F.col("v"), "k").alias("p")).distinct()
     assert moved.count() == pseudonyms.DAYS
     assert moved.agg(F.min("p"), F.max("p")).first() == (pseudonyms.FIRST_DAY, "2099-12-31")
+
+
+def test_dates_are_found_in_every_common_form(spark):
+    forms = {"12/03/1985": r"\d\d/\d\d/\d{4}", "12.03.1985": r"\d\d\.\d\d\.\d{4}", "3/4/1985": r"\d+/\d+/\d{4}", "1985/03/12": r"\d{4}/\d\d/\d\d",
+             "12/25/1985": r"(0\d|1[0-2])/(1[3-9]|[23]\d)/\d{4}", "3 March 1985": r"\d+ [A-Z][a-z]+ \d{4}", "March 3rd, 1985": r"[A-Z][a-z]+ \d+(st|nd|rd|th), \d{4}",
+             "Sept. 3, 1985": r"[A-Z][a-z]{2}\. \d+, \d{4}", "3. April 1985": r"\d+\. [A-Z][a-zä]+ \d{4}", "3 de marzo de 1985": r"\d+ de [a-z]+ de \d{4}"}
+    clean = ["31/02/1985", "31 April 1985", "25.25.1985", "1/2/3", "In March 1985", "12.03.1985.7"]
+    docs = spark.createDataFrame([(t, f"born {t}, they say") for t in [*forms, *clean]], "was string, text string")
+    got = {r.was: r for r in pseudonyms.pseudonymized(docs, "k").collect()}
+    for was, form in forms.items():
+        new = got[was].text.removeprefix("born ").removesuffix(", they say")
+        assert got[was].n_replaced == 1 and new != was and re.fullmatch(form, new), (was, new)
+    assert all(got[t].text == f"born {t}, they say" and got[t].n_replaced == 0 for t in clean)
+    days = spark.range(0, 20000, 7).select(F.date_format(F.date_add(F.lit("1960-01-01").cast("date"), F.col("id").cast("int")), "MM/dd/yyyy").alias("v"))
+    assert days.select(pseudonyms.permuted_date(F.col("v"), "k").alias("p")).distinct().count() == days.count()
