@@ -8,6 +8,10 @@ blocks and blocks of the same parent element are joined by smoothness edges.  Th
 minimum cut is the cheapest labelling, and the blocks left on the source's side are
 the main text.
 
+Class names and ids are weaker evidence than elements.  A name such as "has-sidebar" may
+describe a frame around the main text, so the names of elements around the page's main
+container (its longest article, or else its longest run of paragraphs) don't count.
+
 Null pages are empty.  Broken markup is read as browsers do in the common cases: an
 open paragraph ends where the next block starts, unclosed elements end with their
 parent.
@@ -52,6 +56,10 @@ ROLES = {"navigation": -1, "banner": -1, "contentinfo": -1, "complementary": -1,
 
 #: Capacities: evidence from elements outweighs any number of neighbours, evidence from the text alone does not.
 ELEMENT, NAME, NEXT, SIBLING = 1000, 60, 12, 6
+#: What a boilerplate name costs: a long paragraph with main text on both sides outweighs it.
+BAD_NAME = 55
+#: Elements that are parts of a run of paragraphs, not containers of one.
+PARAGRAPHS = frozenset("p pre h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote table tbody tr td th figure figcaption hr".split())
 
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
@@ -64,6 +72,10 @@ class Element:
     number: int
     boilerplate: int = 0
     content: int = 0
+    #: Numbers of the elements with boilerplate names around it, itself included.
+    named: tuple[int, ...] = ()
+    #: Whether a boilerplate name is all that the element itself says.
+    only_named: bool = False
 
 
 @dataclass
@@ -73,6 +85,8 @@ class Block:
     parent: int
     boilerplate: int
     content: int
+    named: tuple[int, ...]
+    container: Element
     parts: list[str] = field(default_factory=list)
     linked: int = 0
 
@@ -80,11 +94,13 @@ class Block:
     def text(self) -> str:
         return " ".join("".join(self.parts).split())
 
-    def costs(self) -> tuple[int, int]:
-        """What it costs to call the block boilerplate, and to call it content."""
+    def costs(self, frames: tuple[int, ...] = ()) -> tuple[int, int]:
+        """What it costs to call the block boilerplate, and to call it content; names of ``frames`` don't count."""
         text = self.text
         wordy = min(len(text), 400) // 10 + 10 * text.endswith((".", "!", "?", "…", "。"))
         links = 60 * self.linked // max(1, sum(map(len, self.parts)))
+        if any(n not in frames for n in self.named):
+            return wordy, self.boilerplate + BAD_NAME + links + 15
         return self.content + wordy, self.boilerplate + links + 15
 
 
@@ -103,7 +119,8 @@ class PageReader(HTMLParser):
     def _element(self, tag: str, attrs: list[tuple[str, str | None]]) -> Element:
         outer = self.open[-1]
         self.elements += 1
-        found = Element(tag, self.elements, outer.boilerplate, outer.content)
+        found = Element(tag, self.elements, outer.boilerplate, outer.content, outer.named)
+        bad_name = good_name = False
         if tag in CONTENT_TAGS:
             found.content = ELEMENT
         elif tag in BOILERPLATE_TAGS:
@@ -113,12 +130,15 @@ class PageReader(HTMLParser):
                 found.boilerplate, found.content = (3 * ELEMENT, found.content) if ROLES[value] < 0 else (found.boilerplate, ELEMENT)
             elif key in ("class", "id") and value and tag not in ("body", "html", "main"):
                 names = {n.lower() for n in _NAME.findall(value)}
-                if names & BOILERPLATE_NAMES:
-                    found.boilerplate = 3 * ELEMENT
-                elif names & CONTENT_NAMES:
-                    found.content = max(found.content, NAME)
+                bad_name |= bool(names & BOILERPLATE_NAMES)
+                good_name |= bool(names & CONTENT_NAMES)
             elif key in ("hidden", "aria-hidden") and value != "false":
                 found.boilerplate = 3 * ELEMENT
+        if good_name:
+            found.content = max(found.content, NAME)
+        if bad_name:
+            found.named += (found.number,)
+            found.only_named = not found.content
         return found
 
     def _close(self, at: int) -> None:
@@ -166,13 +186,26 @@ class PageReader(HTMLParser):
             if data.isspace():
                 return
             around = next(e for e in reversed(self.open) if e.tag not in INLINE)
-            self.block = Block(around.number, self.open[-1].boilerplate, self.open[-1].content)
+            container = next(e for e in reversed(self.open) if e.tag not in INLINE and e.tag not in PARAGRAPHS)
+            self.block = Block(around.number, self.open[-1].boilerplate, self.open[-1].content, self.open[-1].named, container)
             self.blocks.append(self.block)
         self.block.parts.append(data)
         if self.links:
             self.block.linked += len(data)
 
 
+def frames(blocks: list[Block]) -> tuple[int, ...]:
+    """Elements with boilerplate names around the main container: that with the most text outside links, an article's counting fivefold."""
+    containers: dict[int, Element] = {}
+    size: dict[int, int] = defaultdict(int)
+    for b in blocks:
+        if not b.boilerplate and not b.container.only_named:
+            containers[b.container.number] = b.container
+            size[b.container.number] += max(0, len(b.text) - b.linked)
+    main = max(containers, key=lambda n: size[n] * (ELEMENT + 4 * containers[n].content), default=None)
+    return containers[main].named if main is not None else ()
+
+
 def smoothness(blocks: list[Block]) -> dict[tuple[int, int], int]:
     """Capacities between blocks: each and the next, and each and the next of the same parent."""
     edges: dict[tuple[int, int], int] = defaultdict(int)
@@ -246,7 +279,8 @@ def main_text(html: str | None) -> str:
     reader.feed(html or "")
     reader.close()
     blocks = [b for b in reader.blocks if b.text]
-    keep = source_side([b.costs() for b in blocks], smoothness(blocks))
+    around = frames(blocks)
+    keep = source_side([b.costs(around) for b in blocks], smoothness(blocks))
     return "\n".join(b.text for b, k in zip(blocks, keep) if k)
 
 

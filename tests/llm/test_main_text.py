@@ -25,6 +25,16 @@ def test_page_without_telling_elements():
     assert main_text.main_text(page).split("\n") == [(text * 3).strip(), "Short one.", (text * 2).strip()]
 
 
+def test_names_of_frames_do_not_drop_the_text():
+    text = "This is a long paragraph with a good number of words in it, and it ends with a full stop."
+    comments = '<div id="comments"><article><p>I do not agree.</p></article></div>'
+    for name in ("page has-sidebar", "header-wide", "menu-open", "comments-open", "related", "no-share"):
+        for inner in (f"<article><p>{text}</p><p>{text}</p></article>", f"<main><div class='with-menu'><p>{text}</p><p>{text}</p></div></main>",
+                      f"<div class='content {name}'><p>{text}</p><p>{text}</p></div>", f"<div><p>{text * 4}</p><p>{text * 4}</p></div>"):
+            page = f'<div class="{name}"><div class="sidebar"><p>Buy this. It is cheap.</p></div>{inner}</div>{comments}'
+            assert main_text.main_text(page) in (f"{text}\n{text}", f"{text * 4}\n{text * 4}"), page
+
+
 def test_odd_pages():
     assert [main_text.main_text(x) for x in (None, "", "<", "<p", "<!--", "<script>x", "</p></div>")][:2] == ["", ""]
     assert main_text.main_text("<article>" + "<div>" * 3000 + "deep") == "deep"
