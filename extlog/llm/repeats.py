@@ -36,6 +36,8 @@ WIDTH = 400
 GRAM = 128
 #: Parts that an interval is searched in.
 PARTS = 17
+#: Keeps the hash of a span independent of that of a core, also where both are the same bytes.
+SPAN_SEED = 1 << 40
 
 PRIME = np.uint64(2**31 - 1)
 BASE = 1_000_003
@@ -95,7 +97,7 @@ def names(text: bytes, at: int, low: int, high: int, first: int, last: int, widt
     the span has those that start ``first`` to ``last`` bytes before it.
     """
     core = xxhash.xxh3_64_intdigest(text[at - low : at - high + width], low * width + high)
-    return core, xxhash.xxh3_64_intdigest(text[at - last : at - first + width], first * width + last)
+    return core, xxhash.xxh3_64_intdigest(text[at - last : at - first + width], SPAN_SEED + first * width + last)
 
 
 NODE = T.StructType([T.StructField(c, T.LongType()) for c in ("core", "span", "at", "low", "high", "first", "last")])

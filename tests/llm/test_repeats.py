@@ -54,3 +54,8 @@ def test_removed_bytes_match_looking_up_every_string(spark, tmp_path):
 def test_no_rows(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert repeats.without_repeated_strings(docs).count() == 0
+
+
+def test_a_single_string_has_two_independent_hashes():
+    core, span = repeats.names(b"x" * 1000, 300, 5, 5, 5, 5, 400)
+    assert core != span
