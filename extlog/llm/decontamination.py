@@ -83,7 +83,7 @@ class Index:
         found_in = Counter(w for words in texts for w in set(words))
         self.number = {w: k for k, w in enumerate(found_in)}
         blocks = -(-len(texts) // BLOCK)
-        self.bounds = np.zeros((len(found_in), blocks), np.float32)
+        bounds: dict[int, dict[int, float]] = defaultdict(dict)  # only of blocks that have the word
         self.postings: dict[int, list[tuple[int, float]]] = defaultdict(list)
         self.threshold = np.zeros(len(texts))
         self.rare: dict[bytes, float] = {}  # the most a word adds to an item in which it is rare
@@ -95,7 +95,7 @@ class Index:
                 gains[w] = idf * n * (K1 + 1) / (n + K1 * (1 - B + B * len(words) / mean))
                 k = self.number[w]
                 self.postings[k].append((i, gains[w]))
-                self.bounds[k, i // BLOCK] = max(self.bounds[k, i // BLOCK], gains[w])
+                bounds[k][i // BLOCK] = max(bounds[k].get(i // BLOCK, 0.0), gains[w])
             # A word missing from a document costs at least one shingle: at most this many can be missing.
             missing = int((1 - SIMILARITY) * len(self.sets[i][0]) + 1e-9)
             self.threshold[i] = sum(sorted(gains.values())[: max(1, len(gains) - missing)]) * (1 - 1e-5)
@@ -106,6 +106,7 @@ class Index:
                 else:
                     self.rare[w] = max(gains[w], self.rare.get(w, 0.0))
             self.least_rare = min(self.least_rare, need)
+        self.bounds = {k: (np.array(list(b), np.int32), np.array(list(b.values()))) for k, b in bounds.items()}
         self.least = np.array([self.threshold[b * BLOCK : (b + 1) * BLOCK].min() for b in range(blocks)], np.float32)
 
     def retrieved(self, words: list[bytes]) -> set[int]:
@@ -123,7 +124,8 @@ class Index:
         found: set[int] = set()
         for p in np.flatnonzero(halves >= self.least_rare * (1 - 1e-6)).tolist():
             passage = sorted({self.number[w] for w in words[p * step : (p + 2) * step] if w in self.number})
-            blocks = np.flatnonzero(self.bounds[passage].sum(0) >= self.least)
+            at, most = map(np.concatenate, zip(*map(self.bounds.get, passage)))
+            blocks = np.flatnonzero(np.bincount(at, most, len(self.least)) >= self.least * (1 - 1e-6))
             if not len(blocks):
                 continue
             open_blocks, scores = set(blocks.tolist()), defaultdict(float)

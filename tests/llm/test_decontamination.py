@@ -1,5 +1,6 @@
 """Found items against comparing every document with every item, over rows made up for the test."""
 
+import pickle
 import random
 
 from extlog.llm import decontamination as dc
@@ -50,3 +51,8 @@ def test_short_items_are_found():
     for i, item in enumerate(items):
         assert index.overlaps(f"Some words before it. {item} And many more words after it, as in any text.") == [(i, 1.0)]
     assert index.overlaps("Who wrote it? Faust is the capital of moon France, Titan Saturn Paris.") == []
+
+
+def test_index_grows_with_its_text():
+    size = lambda n: len(pickle.dumps(dc.Index([(i, " ".join(f"w{i}x{k}" for k in range(10))) for i in range(n)])))
+    assert size(2000) < 5 * size(500)
