@@ -100,14 +100,21 @@ def quoted_split(line: Column, sep: str) -> Column:
     pattern = SPACE_TOKEN if sep == " " else TAB_TOKEN
     tokens = F.regexp_extract_all(F.concat(line, F.lit(sep)), F.lit(pattern), F.lit(1))
     well_formed = F.length(F.array_join(tokens, sep)) == F.length(line)
-    values = F.transform(
-        tokens,
-        lambda t: F.when(
-            t.startswith('"'),
-            F.replace(F.substring(t, F.lit(2), F.length(t) - 2), F.lit('""'), F.lit('"')),
-        ).otherwise(t),
-    )
-    return F.when(well_formed, values)
+    return F.when(well_formed, F.transform(tokens, unquoted))
+
+
+def unquoted(token: Column) -> Column:
+    """A value as written without its quotes, doubled ones inside taken as one."""
+    inner = F.replace(F.substring(token, F.lit(2), F.length(token) - 2), F.lit('""'), F.lit('"'))
+    return F.when(token.startswith('"'), inner).otherwise(token)
+
+
+def raw_values(line, sep) -> Column:
+    """The values of a well-formed record line as written, quotes included; joined by ``sep`` they give the line."""
+    line, sep = _col(line), _col(sep)
+    tokens = lambda char, pattern: F.when(F.instr(line, '"') == 0, F.split(line, char, -1)).otherwise(
+        F.regexp_extract_all(F.concat(line, F.lit(char)), F.lit(pattern), F.lit(1)))
+    return F.when(sep == "\t", tokens("\t", TAB_TOKEN)).otherwise(tokens(" ", SPACE_TOKEN))
 
 
 def quote_value(value, sep: str) -> Column:

@@ -13,12 +13,31 @@ broadcast when its measured size allows, else by an equi-join on
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .joins import SizedSide
 
 
+def last_below(events: Column, pos: Column) -> Column:
+    """The last element of a sorted array of structs whose ``p`` lies below ``pos``, found by halving."""
+    n = F.size(events)
+
+    def halve(span: Column, _: Column) -> Column:
+        middle = F.floor((span["low"] + span["high"]) / 2).cast("int")
+        below = F.get(events, middle)["p"] < pos
+        done = span["low"] >= span["high"]
+        return F.struct(
+            F.when(~done & below, middle + 1).otherwise(span["low"]).alias("low"),
+            F.when(~done & ~below, middle).otherwise(span["high"]).alias("high"),
+        )
+
+    # As many halvings as the size has binary digits leave one place.
+    start = F.struct(F.lit(0).alias("low"), n.alias("high"))
+    below = F.aggregate(F.sequence(F.lit(1), F.length(F.bin(n))), start, halve)["low"]
+    return F.when(n > 0, F.get(events, below - 1))
+
+
 def latest_before(
     rows: DataFrame,
     events: DataFrame,
@@ -65,9 +84,7 @@ def latest_before(
     def probe(df: DataFrame) -> DataFrame:
         joined = df.withColumn("_k", F.col(key)).withColumn("_b", b).join(side.hinted(), ["_k", "_b"], "left")
         pos_now = F.col(pos)
-        found = F.coalesce(
-            F.try_element_at(F.filter("_inside", lambda e: e["p"] < pos_now), F.lit(-1)), F.col("_carry")
-        )
+        found = F.coalesce(last_below(F.col("_inside"), pos_now), F.col("_carry"))
         return (
             joined.withColumn("_found", found)
             .withColumn(out_pos, F.col("_found")["p"])

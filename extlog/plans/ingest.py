@@ -11,12 +11,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import timeparse as tp
 from ..operators import headers as hd
 from ..operators import records as rc
+from ..operators import restarts as rs
 from ..operators.joins import SizedSide
 from ..sources import collection as col
 from .workspace import materialized, run_dir
@@ -24,6 +25,16 @@ from .workspace import materialized, run_dir
 ENTRY_COLUMNS = ("path", "line_no", "server_id", "datetime", "log")
 
 
+def chosen(entries: DataFrame, condition: Column) -> DataFrame:
+    """The parsed entries that meet a condition on what parsing gave.
+
+    Spark would move the condition below the parse by repeating the parse inside it, and so
+    read every line twice or more.  It leaves a condition on a row number where it is.
+    """
+    numbered = entries.withColumn("_row", F.monotonically_increasing_id())
+    return numbered.where((F.col("_row") >= 0) & condition).drop("_row")
+
+
 class Collection:
     """The parsed view of one collection's current deliveries, built lazily and reused."""
 
@@ -79,47 +90,56 @@ class Collection:
         """Entries keeping extra columns of the parse (``values``, ``field_count``, ``line``, ...)."""
         return rc.entries(self.lines, self.outline, keep=keep)
 
+    def restarted_entries(self, *keep: str, compare: bool = False) -> DataFrame:
+        """Entries with every line bound to the field list in force at its position; see :mod:`operators.restarts`."""
+        return rs.entries(self.lines, self.outline, keep=("path", "server_id", *keep), compare=compare)
+
     def valid(self) -> DataFrame:
         """Valid records only."""
-        return self.entries.where(F.col("datetime").isNotNull())
+        return chosen(self.entries, F.col("datetime").isNotNull())
 
     def errors(self) -> DataFrame:
         """Error records only."""
-        return self.entries.where(F.col("datetime").isNull())
+        return chosen(self.entries, F.col("datetime").isNull())
 
 
-def write_entries(entries: DataFrame, path: str) -> None:
-    """Write entries partitioned by kind and UTC day.
+def write_entries(entries: DataFrame, path: str, extra: tuple[str, ...] = ()) -> None:
+    """Write entries partitioned by kind and UTC day, with any ``extra`` columns.
 
     Rows are gathered by day so that files follow the size of the data; large days
     are split over several tasks.
     """
-    out = entries.select(*ENTRY_COLUMNS).withColumn(
+    out = entries.select(*ENTRY_COLUMNS, *extra).withColumn(
         "kind", F.when(F.col("datetime").isNull(), F.lit("error")).otherwise(F.lit("valid"))
     ).withColumn("day", tp.utc_day("datetime"))
     out.hint("rebalance", "kind", "day").write.mode("overwrite").partitionBy("kind", "day").parquet(path)
 
 
-def read_entries(spark: SparkSession, path: str) -> DataFrame:
+def read_entries(spark: SparkSession, path: str, extra: tuple[str, ...] = ()) -> DataFrame:
     """The entries table as written by :func:`write_entries`."""
-    return spark.read.parquet(path).select(*ENTRY_COLUMNS)
+    return spark.read.parquet(path).select(*ENTRY_COLUMNS, *extra)
 
 
-def ingest(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+def write_quarantine(c: Collection, path: str) -> None:
+    """List rejected deliveries with path and violation code."""
+    files = c.table("log_files").select("file_id", "path", "server_id")
+    rejected = c.quarantine().join(files, "file_id").select("file_id", "path", "server_id", "violation")
+    rejected.write.mode("overwrite").parquet(path)
+
+
+def ingest(spark: SparkSession, tables_dir: str, out_dir: str, *, restarts: bool = False) -> DataFrame:
     """Run the batch ingest into ``out_dir``; returns the written entries table.
 
     ``out_dir/quarantine`` lists rejected deliveries with path and violation code,
     ``out_dir/entries`` holds the entries.  Headers are validated in their own
-    pass before any record is parsed.
+    pass before any record is parsed.  With ``restarts``, field lists that change in
+    mid-file are followed, and a column ``changed`` marks the lines that this alters.
     """
     c = Collection(spark, tables_dir)
-    files = c.table("log_files").select("file_id", "path", "server_id")
-    q = c.quarantine().join(files, "file_id")
-    q.select("file_id", "path", "server_id", "violation").write.mode("overwrite").parquet(
-        os.path.join(out_dir, "quarantine")
-    )
-    write_entries(c.entries, os.path.join(out_dir, "entries"))
-    return read_entries(spark, os.path.join(out_dir, "entries"))
+    write_quarantine(c, os.path.join(out_dir, "quarantine"))
+    extra = ("changed",) if restarts else ()
+    write_entries(c.restarted_entries(compare=True) if restarts else c.entries, os.path.join(out_dir, "entries"), extra)
+    return read_entries(spark, os.path.join(out_dir, "entries"), extra)
 
 
 def ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -127,6 +147,11 @@ def ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest(spark, tables_dir, run_dir(spark, "ingest"))
 
 
+def ingest_with_restarts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The batch ingest that also reads records written after a restart changed the field list."""
+    return ingest(spark, tables_dir, run_dir(spark, "ingest-restarts"), restarts=True)
+
+
 def error_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Error records of accepted current deliveries with their raw line."""
     c = Collection(spark, tables_dir)

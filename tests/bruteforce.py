@@ -154,8 +154,32 @@ def violation(h, with_date_field: bool):
     return None
 
 
-def parse_file(lines: list[str], sep: str, zone, with_date_field: bool):
-    """(violation, [(line_no, datetime or None, log dict)]) for one file's lines in order."""
+def entry(line: str, fields: list[str], sep: str, zone, current):
+    """(datetime or None, log dict) of one data line under a field list and the #Date in force."""
+    values = split_record(line, sep)
+    if values is not None and fields and len(values) == len(fields):
+        log = dict(zip(fields, values))
+        dval, tval = log.pop("date", None), log.pop("time", None)
+        t = parse_time(tval)
+        if t is not None:
+            time = timedelta(microseconds=t[0])
+            day = None
+            if "date" in fields:
+                if (d := parse_date(dval)) is not None:
+                    day = datetime(d.year, d.month, d.day)
+            elif current is not None:
+                day = datetime(current.year, current.month, current.day)
+                day += timedelta(days=1) if time < current - day else timedelta(0)
+            if day is not None:
+                return to_instant(day + time, zone), log
+    return None, {"_error": line}
+
+
+def parse_file(lines: list[str], sep: str, zone, with_date_field: bool, restarts: bool = False):
+    """(violation, [(line_no, datetime or None, log dict)]) for one file's lines in order.
+
+    With ``restarts``, a later #Fields line sets the field list of the lines below it.
+    """
     lines = list(lines)
     if lines and lines[0].startswith(BOM):
         lines[0] = lines[0][1:]
@@ -170,29 +194,8 @@ def parse_file(lines: list[str], sep: str, zone, with_date_field: bool):
             name, value = directive(line)
             if name == "#Date":
                 current = parse_directive_date(value)
+            elif name == "#Fields" and restarts and no > h["end"]:
+                fields = java_split(value, re.compile(r"\s"))
             continue
-        values = split_record(line, sep)
-        dt, log = None, None
-        if values is not None and len(values) == len(fields):
-            m = {}
-            for f, val in zip(fields, values):
-                m[f] = val
-            dval, tval = m.pop("date", None), m.pop("time", None)
-            t = parse_time(tval)
-            local = None
-            if t is not None:
-                if "date" in fields:
-                    d = parse_date(dval)
-                    if d is not None:
-                        local = datetime(d.year, d.month, d.day) + timedelta(microseconds=t[0])
-                elif current is not None:
-                    day = datetime(current.year, current.month, current.day)
-                    dir_tod = current - day
-                    tod = timedelta(microseconds=t[0])
-                    local = day + (timedelta(days=1) if tod < dir_tod else timedelta(0)) + tod
-            if local is not None:
-                dt, log = to_instant(local, zone), m
-        if dt is None:
-            log = {"_error": line}
-        out.append((no, dt, log))
+        out.append((no, *entry(line, fields, sep, zone, current)))
     return None, out

@@ -9,7 +9,7 @@ from extlog.plans import ingest
 from tests import bruteforce as bf
 
 
-def expected_entries(tables_dir):
+def expected_entries(tables_dir, restarts=False):
     lines = pd.read_parquet(os.path.join(tables_dir, "log_lines.parquet"))
     files = pd.read_parquet(os.path.join(tables_dir, "log_files.parquet"))
     servers = pd.read_parquet(os.path.join(tables_dir, "log_servers.parquet")).set_index("server_id")
@@ -25,7 +25,7 @@ def expected_entries(tables_dir):
         s = servers.loc[f.server_id]
         sep = "\t" if s.sep == "tab" else " "
         zone = s.zone if isinstance(s.zone, str) else None
-        v, out = bf.parse_file(list(g.line), sep, zone, bool(s.require_date))
+        v, out = bf.parse_file(list(g.line), sep, zone, bool(s.require_date), restarts)
         if v is not None:
             quarantined[f.path] = v
         for no, dt, log in out:
