@@ -10,7 +10,8 @@ the main text.
 
 Class names and ids are weaker evidence than elements.  A name such as "has-sidebar" may
 describe a frame around the main text, so the names of elements around the page's main
-container (its longest article, or else its longest run of paragraphs) don't count.
+container (its longest article, or else its longest run of paragraphs) don't count.  Nor does
+a form that holds most of the page's text: some servers wrap whole pages in one.
 
 Null pages are empty.  Broken markup is read as browsers do in the common cases: an
 open paragraph ends where the next block starts, unclosed elements end with their
@@ -42,7 +43,9 @@ CLOSED_BY_BLOCK = frozenset(["p"])
 CLOSED_BY_SAME = frozenset("li dt dd tr td th option".split())
 
 CONTENT_TAGS = frozenset(["article", "main"])
-BOILERPLATE_TAGS = frozenset("nav footer header aside form button menu dialog fieldset".split())
+BOILERPLATE_TAGS = frozenset("nav footer header aside button menu dialog fieldset".split())
+#: Elements of other languages inside a page, which a slash can close.
+FOREIGN = frozenset(["svg"])
 #: Words in class names and ids of elements that are not the main text.
 BOILERPLATE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising banner sponsor sponsored promo promotion sidebar widget menu nav navbar navigation "
@@ -74,6 +77,8 @@ class Element:
     content: int = 0
     #: Numbers of the elements with boilerplate names around it, itself included.
     named: tuple[int, ...] = ()
+    #: Numbers of the forms around it, itself included.
+    forms: tuple[int, ...] = ()
     #: Whether a boilerplate name is all that the element itself says.
     only_named: bool = False
 
@@ -86,6 +91,7 @@ class Block:
     boilerplate: int
     content: int
     named: tuple[int, ...]
+    forms: tuple[int, ...]
     container: Element
     parts: list[str] = field(default_factory=list)
     linked: int = 0
@@ -99,9 +105,10 @@ class Block:
         text = self.text
         wordy = min(len(text), 400) // 10 + 10 * text.endswith((".", "!", "?", "…", "。"))
         links = 60 * self.linked // max(1, sum(map(len, self.parts)))
+        boilerplate = self.boilerplate + 3 * ELEMENT * any(n not in frames for n in self.forms)
         if any(n not in frames for n in self.named):
-            return wordy, self.boilerplate + BAD_NAME + links + 15
-        return self.content + wordy, self.boilerplate + links + 15
+            return wordy, boilerplate + BAD_NAME + links + 15
+        return self.content + wordy, boilerplate + links + 15
 
 
 class PageReader(HTMLParser):
@@ -119,7 +126,9 @@ class PageReader(HTMLParser):
     def _element(self, tag: str, attrs: list[tuple[str, str | None]]) -> Element:
         outer = self.open[-1]
         self.elements += 1
-        found = Element(tag, self.elements, outer.boilerplate, outer.content, outer.named)
+        found = Element(tag, self.elements, outer.boilerplate, outer.content, outer.named, outer.forms)
+        if tag == "form":
+            found.forms += (found.number,)
         bad_name = good_name = False
         if tag in CONTENT_TAGS:
             found.content = ELEMENT
@@ -168,6 +177,12 @@ class PageReader(HTMLParser):
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
+        if tag in FOREIGN:
+            self.handle_endtag(tag)
+
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Sections such as ``<![if ...]>`` are skipped up to the next ``>``, whatever they hold."""
+        return self.rawdata.find(">", i) + 1 or -1
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
@@ -187,7 +202,7 @@ class PageReader(HTMLParser):
                 return
             around = next(e for e in reversed(self.open) if e.tag not in INLINE)
             container = next(e for e in reversed(self.open) if e.tag not in INLINE and e.tag not in PARAGRAPHS)
-            self.block = Block(around.number, self.open[-1].boilerplate, self.open[-1].content, self.open[-1].named, container)
+            self.block = Block(around.number, self.open[-1].boilerplate, self.open[-1].content, self.open[-1].named, self.open[-1].forms, container)
             self.blocks.append(self.block)
         self.block.parts.append(data)
         if self.links:
@@ -195,7 +210,11 @@ class PageReader(HTMLParser):
 
 
 def frames(blocks: list[Block]) -> tuple[int, ...]:
-    """Elements with boilerplate names around the main container: that with the most text outside links, an article's counting fivefold."""
+    """Elements that only frame the page, though they look like boilerplate.
+
+    They are those with boilerplate names around the main container, which is that with the
+    most text outside links, an article's counting fivefold; and forms with over half of the page's text.
+    """
     containers: dict[int, Element] = {}
     size: dict[int, int] = defaultdict(int)
     for b in blocks:
@@ -203,7 +222,13 @@ def frames(blocks: list[Block]) -> tuple[int, ...]:
             containers[b.container.number] = b.container
             size[b.container.number] += max(0, len(b.text) - b.linked)
     main = max(containers, key=lambda n: size[n] * (ELEMENT + 4 * containers[n].content), default=None)
-    return containers[main].named if main is not None else ()
+    inside: dict[int, int] = defaultdict(int)
+    for b in blocks:
+        inside[0] += len(b.text)
+        for form in b.forms:
+            inside[form] += len(b.text)
+    wide = tuple(form for form, n in inside.items() if 2 * n > inside[0])
+    return wide + (containers[main].named if main is not None else ())
 
 
 def smoothness(blocks: list[Block]) -> dict[tuple[int, int], int]:

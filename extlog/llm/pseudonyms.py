@@ -14,8 +14,8 @@ is revealed without the key.
   numbers with a four-digit year, or with an English, German, French or Spanish month name
   (03/12 is read as 3 December, and 12/25 as 25 December);
 * e-mail addresses: the name becomes digits of a keyed hash at an example domain;
-* secrets such as access tokens: hexadecimal and letter-digit strings are replaced
-  by a keyed hash of the same length.
+* secrets such as access tokens: strings of 32 or more letters and digits that change
+  between the two like random ones are replaced by a keyed hash of the same length.
 
 Long digit runs that fail the check digit and days that no calendar has are left
 as they are.  Everything is built from column expressions.  Null texts stay null.
@@ -52,17 +52,20 @@ def date_pattern() -> str:
 
 #: Kinds of private data and their patterns, tried in this order at each place of a text.
 PATTERNS = (
-    ("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"),
-    ("secret", r"(?<![A-Za-z0-9])(?=[A-Za-z_-]*[0-9])(?=[0-9_-]*[A-Za-z])[A-Za-z0-9_-]{32,}(?![A-Za-z0-9])"),
+    # Names, labels and their number are bounded as in real addresses, so that no text makes the search long or deep.
+    ("email", r"[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]{1,63}+(?:\.[A-Za-z0-9-]{1,63}+){0,125}\.[A-Za-z]{2,63}"),
+    ("secret", r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{32,}+"),
     ("ip", r"(?<![0-9.])(?:(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])(?!\.?[0-9])"),
     ("date", date_pattern()),
     ("phone", r"(?<![0-9A-Za-z])\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)[ .-]?)?[0-9]{2,4}(?:[ .-]?[0-9]{2,4}){1,4}(?![0-9])"
               r"|(?<![0-9A-Za-z])\([0-9]{3}\) ?[0-9]{3}[ .-][0-9]{4}(?![0-9])"
               r"|(?<![0-9A-Za-z.-])[0-9]{3}[.-][0-9]{3}[.-][0-9]{4}(?![0-9])"),
-    ("number", r"(?<![0-9A-Za-z.-])(?:[0-9]{4}[ -]){3}[0-9]{4}(?![0-9])|(?<![0-9A-Za-z])[0-9]{13,19}(?![0-9A-Za-z])"
+    ("number", r"(?<![0-9A-Za-z.-])(?:(?:[0-9]{4}[ -]){3}[0-9]{4}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5})(?![0-9])|(?<![0-9A-Za-z])[0-9]{13,19}(?![0-9A-Za-z])"
                r"|(?<![0-9A-Za-z-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"),
 )
 ANY = "|".join(p for _, p in PATTERNS)
+#: Random strings change between letters and digits far more often than names and titles that hold a year or a number.
+LEAST_CHANGES = 4
 
 
 def keyed_hash(key: str, *parts: Column) -> Column:
@@ -207,12 +210,13 @@ def hashed_secret(value: Column, key: str) -> Column:
 
 
 def is_valid(value: Column) -> Column:
-    """Whether a found value passes the checks its pattern can't make: the calendar and the check digit."""
+    """Whether a found value passes the checks its pattern can't make: the calendar, the check digit, and a secret's randomness."""
     digits = F.regexp_replace(value, "[^0-9]", "")
     patterns = dict(PATTERNS)
     return (
         F.when(value.rlike(rf"\A(?:{patterns['date']})\z"), date_parts(value)["day"].isNotNull())
         .when(value.rlike(r"\A[0-9 -]+\z") & (F.length(digits) >= 13), check_sum(digits) == 0)
+        .when(value.rlike(rf"\A(?:{patterns['secret']})\z"), F.regexp_count(value, F.lit("(?<=[A-Za-z])[0-9]|(?<=[0-9])[A-Za-z]")) >= LEAST_CHANGES)
         .otherwise(True)
     )
 

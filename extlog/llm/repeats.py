@@ -221,9 +221,13 @@ REMOVAL = T.StructType([
 
 
 def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's bytes removed as repeated strings of 400 bytes, in how many runs, and a digest of the rest."""
+    """Every document's bytes removed as repeated strings of 400 bytes, in how many runs, a digest of the rest, and its text.
+
+    Where a removed string ended inside a character, the text has a replacement character.
+    """
     left = without_repeated_strings(read(spark, tables_dir, "documents").select("doc_id", "text"))
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     return left.select(
         "doc_id", n_bytes.alias("n_bytes"), (n_bytes - F.octet_length("kept")).alias("n_removed"),
-        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))

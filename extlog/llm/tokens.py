@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import re
+import string
 from functools import cache
 
 import numpy as np
@@ -23,13 +24,35 @@ _PIECE = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
 _OTHER_SPACE = re.compile(r"[^\S \n]")
 
 
-class _Codes(dict):
-    """Numbers for words in order of first use."""
+class _Table(dict):
+    """Numbers for strings in order of first use, and the ids of those learned so far."""
 
-    def __missing__(self, word: str) -> int:
-        self[word] = code = len(self)
+    def __init__(self) -> None:
+        super().__init__()
+        self.new: list[str] = []
+        self.flat = np.zeros(0, np.uint32)
+        self.starts = np.zeros(1, np.int64)
+
+    def __missing__(self, text: str) -> int:
+        self[text] = code = len(self)
+        self.new.append(text)
         return code
 
+    def learn(self, ids: list[np.ndarray], sizes: np.ndarray) -> None:
+        """Take the ids of all new strings, one after another."""
+        self.flat = np.concatenate([self.flat, *ids])
+        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes)])
+        self.new = []
+
+    def sizes(self, codes: np.ndarray) -> np.ndarray:
+        return self.starts[codes + 1] - self.starts[codes]
+
+    def ids(self, codes: np.ndarray) -> np.ndarray:
+        """The ids of numbered strings, one after another."""
+        sizes = self.sizes(codes)
+        shift = np.repeat(self.starts[codes] - np.cumsum(sizes) + sizes, sizes)
+        return self.flat[shift + np.arange(len(shift))]
+
 
 class WordEncoder:
     """Encodes texts with one tokenizer file, remembering every word's ids."""
@@ -39,44 +62,49 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # special tokens' strings in a text are ordinary text
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self._forget()
 
     def _forget(self) -> None:
-        self.codes = _Codes()
-        self.flat = np.zeros(0, np.uint32)
-        self.starts = np.zeros(1, np.int64)
+        self.words, self.stems = _Table(), _Table()
+
+    def _is_special(self, text: str) -> bool:
+        return any(s in text for s in self.special)
+
+    def _cut(self, word: str) -> tuple[str, str]:
+        """A word and the punctuation after it: no token reaches from a letter into punctuation."""
+        stem = word.rstrip(string.punctuation)
+        return (stem, word[len(stem) :]) if stem[-1:].isalpha() and not self._is_special(word) else (word, "")
 
     def _learn(self) -> None:
-        known = len(self.starts) - 1
-        if len(self.codes) == known:
+        if not self.words.new:
             return
-        new = list(self.codes)[known:] if known else list(self.codes)
-        parts, sizes = [self.flat], []
-        for at in range(0, len(new), 20_000):
-            found = [e.ids for e in self.tokenizer.encode_batch(new[at : at + 20_000], add_special_tokens=False)]
-            sizes += map(len, found)
-            parts.append(np.fromiter((i for ids in found for i in ids), np.uint32))
-        self.flat = np.concatenate(parts)
-        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes)])
+        number = self.stems.__getitem__
+        parts = np.fromiter((number(part) for word in self.words.new for part in self._cut(word)), np.int64)
+        ids, sizes = [], []
+        for at in range(0, len(self.stems.new), 20_000):
+            some = self.stems.new[at : at + 20_000]
+            found = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            ids.append(np.array(found.ids, np.uint32))
+            sizes.append(np.bincount(np.array(found.word_ids, np.int64), minlength=len(some)))
+        if ids:
+            self.stems.learn(ids, np.concatenate(sizes))
+        self.words.learn([self.stems.ids(parts)], self.stems.sizes(parts).reshape(-1, 2).sum(axis=1))
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
-        """The ids of each text, without an end id; null texts have none."""
-        if len(self.codes) > MOST_WORDS:
+        """The ids of each text, without an end id; null texts have none.
+
+        A special token's string in a text gives that token's id, as in plain encoding.
+        """
+        if len(self.words) > MOST_WORDS:
             self._forget()
-        number = self.codes.__getitem__
+        number = self.words.__getitem__
         words = [
-            np.fromiter(map(number, [t] if _OTHER_SPACE.search(t) else _PIECE.findall(t)), np.int64)
+            np.fromiter(map(number, [t] if _OTHER_SPACE.search(t) or self._is_special(t) else _PIECE.findall(t)), np.int64)
             for t in (t or "" for t in texts)
         ]
         self._learn()
-        return [self._ids(w) for w in words]
-
-    def _ids(self, words: np.ndarray) -> np.ndarray:
-        sizes = self.starts[words + 1] - self.starts[words]
-        ends = np.cumsum(sizes)
-        shift = np.repeat(self.starts[words] - ends + sizes, sizes)
-        return self.flat[shift + np.arange(len(shift))]
+        return [self.words.ids(w) for w in words]
 
 
 @cache

@@ -42,6 +42,20 @@ def test_odd_pages():
     assert main_text.main_text(f"<article><p>{long}") == long.strip()
 
 
+def test_forms_around_a_page_and_forms_in_it():
+    text = "This is a long paragraph with a good number of words in it, and it ends with a full stop."
+    search = "<form><p>Find what you like on all of our pages.</p><input name=q></form>"
+    article = f"<article><p>{text}</p><p>{text}</p></article>"
+    for page in (f"<form id=page>{search}{article}</form>", f"<div>{article}</div>{search}", f"<form><div>{search}</div><main>{article}</main></form>"):
+        assert main_text.main_text(page) == f"{text}\n{text}", page
+
+
+def test_empty_drawings_and_marked_sections_hide_nothing():
+    for odd in ("<svg/>", "<svg><path d=''/></svg>", "<![foo[ x ]]>", "<![if !IE]>", "<![CDATA[x]]>", "<!x[", "<!DOCTYPE [x"):
+        assert main_text.main_text(f"<article>{odd}<p>Text that stays.</p></article>").endswith("Text that stays.") or ">" not in odd
+    assert main_text.main_text("<article><p>Text.</p><![foo[ x") .startswith("Text.")
+
+
 def test_cut_is_least():
     rnd = random.Random(8)
     for _ in range(300):

@@ -12,14 +12,14 @@ from tokenizers import Tokenizer
 from extlog.llm import packing, tokens
 
 TEXTS = [None, "", " ", "\n\n", "a", "Hello  world\n\n next\tline \t\n x", "it's we'll  O'Neil s p",
-         "tail \n", "\t\n\nb", "<|endoftext|> é é \x1c! 漢字 12345 $$$&&& a###", "word " * 3000]
+         "tail \n", "\t\n\nb", "<|endoftext|> é é \x1c! 漢字 12345 $$$&&& a###", "word " * 3000,
+         "a<|endoftext|>b <|endoftext|>, <|startoftext|>.", "e'! don't... so'. a_ b- \u0301x y\u0301! 1. 2) (z)]"]
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_word_wise_ids_equal_whole_text_ids(name):
     path = tokens.tokenizer_path(name)
     whole = Tokenizer.from_file(path)
-    whole.encode_special_tokens = True
     rnd = random.Random(5)
     noise = ["".join(rnd.choices(" \n\t'sdlaé1!. \r", k=40)) for _ in range(500)]
     for group in (TEXTS, noise, TEXTS):

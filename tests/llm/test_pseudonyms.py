@@ -14,8 +14,9 @@ def luhn(number):
 
 
 VALUES = ["4111 1111 1111 1111", "4111111111111111", "10.0.0.255", "2024-02-29", "ann.b@mail.example.com",
-          "+1 (678) 555-5272", "0123456789abcdef0123456789abcdef01234567", "123-45-6789", "555-123-4567"]
+          "+1 (678) 555-5272", "0123456789abcdef0123456789abcdef01234567", "123-45-6789", "555-123-4567", "3782 822463 10005"]
 CLEAN = ["Version 2.0, 12 eggs, 3.14159 and 2024-02-31.", "In 1999 we had 1,234,567 of 10.5.", "wholly-harmless-words-" * 9, "", None,
+         "https://example.org/how-to-build-a-2026-website-with-react-and-node",
          "1234567890123456 and 1234-5678-9012-3456", "ISO 9001:2015 a@b 1.2.3 999.1.1.1", "é漢字 \U0001f600 x"]
 
 
@@ -61,3 +62,11 @@ def test_dates_are_found_in_every_common_form(spark):
     assert all(got[t].text == f"born {t}, they say" and got[t].n_replaced == 0 for t in clean)
     days = spark.range(0, 20000, 7).select(F.date_format(F.date_add(F.lit("1960-01-01").cast("date"), F.col("id").cast("int")), "MM/dd/yyyy").alias("v"))
     assert days.select(pseudonyms.permuted_date(F.col("v"), "k").alias("p")).distinct().count() == days.count()
+
+
+def test_no_text_makes_the_search_deep_or_slow(spark):
+    texts = ["a@" + "b." * 100_000, "a" * 1_000_000, "a-" * 500_000, "a1-" * 300_000, "1." * 300_000, "+1 " * 200_000, "a@b.co " * 50_000, ""]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: r.n_replaced for r in pseudonyms.pseudonymized(docs, "k").select("doc_id", "n_replaced").collect()}
+    assert got[6] == 50_000 and got[0] == got[1] == got[2] == got[7] == 0
+    assert pseudonyms.pseudonymized(docs.limit(0), "k").collect() == []
