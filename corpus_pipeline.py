@@ -13,6 +13,7 @@ the shared folder:
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from extlog.llm import decontamination, line_runs, packing, quality, simhash
 from extlog.llm.tables import read, stored
@@ -35,8 +36,9 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def clean_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that hold no item of the benchmark."""
-    return decontamination.without_items(docs, read(spark, tables_dir, "benchmark"))
+    """Documents that hold no item of the benchmark; items of under five words are no evidence."""
+    items = read(spark, tables_dir, "benchmark").where(F.regexp_count("text", F.lit("[^\\x20\\x09-\\x0D]+")) >= 5)
+    return decontamination.without_items(docs, items)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
