@@ -32,6 +32,7 @@ from ..operators import headers as hd
 from ..operators import records as rc
 from ..operators.joins import SizedSide
 from ..sources import collection as col
+from . import client_files
 from .workspace import materialized
 
 LOG_SCHEMA = "file_id BIGINT, path STRING, landed_at TIMESTAMP, violation STRING, mark BIGINT"
@@ -41,9 +42,12 @@ DATA_SCHEMA = "file_id BIGINT, path STRING, line_no INT, server_id BIGINT, datet
 class EntriesTable:
     """The run-updated entries table under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, *, by_client: bool = False):
+        """``by_client`` keeps each client's rows of a run together, in few files, and records where they are."""
         self.spark = spark
         self.root = root
+        self.by_client = by_client
+        self._written: set[int] = set()
 
     def _dir(self, name: str, run: int | None = None) -> str:
         base = os.path.join(self.root, name)
@@ -63,20 +67,26 @@ class EntriesTable:
         row = self.log().agg(F.max(F.struct("run", "mark")).alias("m")).first()["m"]
         return (-1, None) if row is None else (int(row["run"]), row["mark"])
 
-    def in_force(self) -> DataFrame:
-        """Per path, the delivery in force and the run whose rows count: ``file_id, run``."""
-        log = self.log()
+    def in_force(self, as_of: int | None = None) -> DataFrame:
+        """Per path, the delivery in force and the run whose rows count: ``file_id, run``.
+
+        ``as_of`` gives the state after an earlier run.
+        """
+        log = self.log() if as_of is None else self.log().where(F.col("run") <= as_of)
         per_file = log.groupBy("file_id", "path", "landed_at").agg(F.max("run").alias("run"))
         w = Window.partitionBy("path").orderBy(F.col("landed_at").desc(), F.col("file_id").desc())
         return per_file.withColumn("_r", F.row_number().over(w)).where("_r = 1").select("file_id", "run")
 
-    def data(self) -> DataFrame:
-        """The rows of all runs, replaced ones and those of a stopped run among them."""
-        return self.spark.read.schema(f"{DATA_SCHEMA}, run INT").parquet(self._dir("data"))
+    def data(self, files: list[str] | None = None) -> DataFrame:
+        """The rows of all runs, replaced ones and those of a stopped run among them; or only those of some data files."""
+        reader = self.spark.read.schema(f"{DATA_SCHEMA}, run INT").option("basePath", self._dir("data"))
+        if files is not None and not files:
+            return self.spark.createDataFrame([], f"{DATA_SCHEMA}, run INT")
+        return reader.parquet(*(files or [self._dir("data")]))
 
-    def entries(self) -> DataFrame:
-        """The table as readers see it: ``path, line_no, server_id, datetime, log``."""
-        force = SizedSide(self.in_force())
+    def entries(self, as_of: int | None = None) -> DataFrame:
+        """The table as readers see it: ``path, line_no, server_id, datetime, log``; see :meth:`in_force` for ``as_of``."""
+        force = SizedSide(self.in_force(as_of))
         return self.data().join(force.hinted(), ["file_id", "run"], "left_semi").select(
             "path", "line_no", "server_id", "datetime", "log"
         )
@@ -91,14 +101,48 @@ class EntriesTable:
         outline = hd.outline(col.with_options(col.shipped_lines(shipped), servers))
         headers = hd.header_catalog(outline)
         entries = rc.entries(col.with_options(col.distinct_lines(shipped), servers), outline, keep=("path", "server_id"))
-        entries.select("file_id", "path", "line_no", "server_id", "datetime", "log").write.mode("overwrite").parquet(
-            self._dir("data", run)
-        )
+        self.write_rows(run, entries)
         bad = headers.select("file_id", hd.violation(headers).alias("violation"))
         log = ids.df.join(bad, "file_id", "left").withColumn("mark", F.lit(mark).cast("bigint"))
-        log.select("file_id", "path", "landed_at", "violation", "mark").coalesce(1).write.mode("overwrite").parquet(
-            self._dir("log", run)
-        )
+        self.write_log(run, log)
+
+    def write_log(self, run: int, log: DataFrame) -> None:
+        """Commit a run whose rows are written."""
+        log.select("file_id", "path", "landed_at", "violation", "mark").coalesce(1).write.mode("overwrite").parquet(self._dir("log", run))
+
+    def path(self, name: str) -> str:
+        """The folder of one of the table's parts: ``data``, ``log``, ``clients`` or ``readers``."""
+        return self._dir(name)
+
+    def _file_system(self, path: str):
+        target = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return target.getFileSystem(self.spark._jsc.hadoopConfiguration()), target
+
+    def exists(self, name: str) -> bool:
+        """Whether a part of the table has been written."""
+        files, target = self._file_system(self._dir(name))
+        return files.exists(target)
+
+    def delete_run(self, run: int) -> list[str]:
+        """Delete a run's rows if this object wrote them; returns their folders if it didn't."""
+        folders = [self._dir(name, run) for name in (("data", "clients") if self.by_client else ("data",))]
+        if run not in self._written:
+            return folders
+        for folder in folders:
+            files, target = self._file_system(folder)
+            files.delete(target, True)
+        return []
+
+    def write_rows(self, run: int, entries: DataFrame) -> None:
+        """Write a run's rows, which count once its log is written, too."""
+        rows = entries.select("file_id", "path", "line_no", "server_id", "datetime", "log")
+        if self.by_client:
+            rows = client_files.gathered(rows)
+        rows.write.mode("overwrite").parquet(self._dir("data", run))
+        self._written.add(run)
+        if self.by_client:
+            written = self.spark.read.schema(DATA_SCHEMA).parquet(self._dir("data", run))
+            client_files.client_bits(written).write.mode("overwrite").parquet(self._dir("clients", run))
 
     def quarantined(self) -> DataFrame:
         """Deliveries recorded with a header violation."""

@@ -36,11 +36,15 @@ def chosen(entries: DataFrame, condition: Column) -> DataFrame:
 
 
 class Collection:
-    """The parsed view of one collection's current deliveries, built lazily and reused."""
+    """The parsed view of one collection's current deliveries, built lazily and reused.
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    With ``deliveries``, manifest rows, those are read instead of the current ones.
+    """
+
+    def __init__(self, spark: SparkSession, tables_dir: str, deliveries: DataFrame | None = None):
         self.spark = spark
         self.tables_dir = tables_dir
+        self._deliveries = deliveries
         self._lines = None
         self._outline = None
         self._headers = None
@@ -49,11 +53,16 @@ class Collection:
     def table(self, name: str) -> DataFrame:
         return col.table(self.spark, self.tables_dir, name)
 
+    @property
+    def deliveries(self) -> DataFrame:
+        """Manifest rows of the deliveries that are read."""
+        return col.current_deliveries(self.table("log_files")) if self._deliveries is None else self._deliveries
+
     @property
     def lines(self) -> DataFrame:
         """Distinct lines of current deliveries with ``path`` and their server's options."""
         if self._lines is None:
-            lines = col.current_lines(self.table("log_lines"), self.table("log_files"))
+            lines = col.lines_of(self.table("log_lines"), self.deliveries)
             self._lines = col.with_options(col.distinct_lines(lines), self.table("log_servers"))
         return self._lines
 
@@ -61,7 +70,7 @@ class Collection:
     def outline(self) -> DataFrame:
         """Directive lines and extent of each current delivery, from one pass over the lines as shipped."""
         if self._outline is None:
-            lines = col.current_lines(col.shipped_lines(self.table("log_lines")), self.table("log_files"))
+            lines = col.lines_of(col.shipped_lines(self.table("log_lines")), self.deliveries)
             self._outline = hd.outline(col.with_options(lines, self.table("log_servers")))
         return self._outline
 

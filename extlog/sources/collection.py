@@ -95,5 +95,9 @@ def superseded_flag(log_files: DataFrame) -> DataFrame:
 
 def current_lines(lines: DataFrame, log_files: DataFrame) -> DataFrame:
     """Lines of current deliveries only, with the delivery's ``path``."""
-    cur = SizedSide(current_deliveries(log_files).select("file_id", "path"))
-    return lines.join(cur.hinted(), "file_id", "inner")
+    return lines_of(lines, current_deliveries(log_files))
+
+
+def lines_of(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Lines of the given deliveries (manifest rows) only, with the delivery's ``path``."""
+    return lines.join(SizedSide(deliveries.select("file_id", "path")).hinted(), "file_id", "inner")
