@@ -141,7 +141,7 @@ def utc_floor(ts, seconds: int) -> Column:
 
 
 def utc_text(ts) -> Column:
-    """An instant as ``yyyy-MM-dd'T'HH:mm:ss.S'Z'`` in UTC, tenths truncated."""
+    """An instant as ``yyyy-MM-dd'T'HH:mm:ss.S'Z'`` in UTC, tenths truncated; null stays null."""
     ts = _col(ts)
     micros = F.unix_micros(ts)
     day = F.date_from_unix_date(F.floor(micros / 86_400_000_000).cast("int"))
@@ -150,6 +150,5 @@ def utc_text(ts) -> Column:
     m = F.floor(in_day / 60_000_000) % 60
     s = F.floor(in_day / 1_000_000) % 60
     tenth = F.floor(in_day / 100_000) % 10
-    return F.format_string(
-        "%sT%02d:%02d:%02d.%dZ", F.date_format(day, "yyyy-MM-dd"), h, m, s, tenth
-    )
+    text = F.format_string("%sT%02d:%02d:%02d.%dZ", F.date_format(day, "yyyy-MM-dd"), h, m, s, tenth)
+    return F.when(ts.isNotNull(), text)
