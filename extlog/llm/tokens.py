@@ -24,18 +24,37 @@ _PIECE = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
 _OTHER_SPACE = re.compile(r"[^\S \n]")
 
 
+#: Runs of white space that share a token.
+_RUNS = ("  ", "\n\n\n", " \n", "\n ")
+
+
+def _pieces(text: str) -> list:
+    """A text's pieces: a string stands for itself after a space or from a line end on, a tuple for itself alone."""
+    if not text:
+        return []
+    if text[0] in " \n" or text[-1] in " \n" or any(run in text for run in _RUNS):
+        return [(piece,) for piece in _PIECE.findall(text)]
+    first, *rest = text.replace("\n", " \n").split(" ")
+    return [(first,), *rest]
+
+
+def _written(piece) -> str:
+    """A piece as it stands in the text."""
+    return piece[0] if isinstance(piece, tuple) else piece if piece[0] == "\n" else " " + piece
+
+
 class _Table(dict):
     """Numbers for strings in order of first use, and the ids of those learned so far."""
 
     def __init__(self) -> None:
         super().__init__()
-        self.new: list[str] = []
+        self.new: list = []
         self.flat = np.zeros(0, np.uint32)
         self.starts = np.zeros(1, np.int64)
 
-    def __missing__(self, text: str) -> int:
-        self[text] = code = len(self)
-        self.new.append(text)
+    def __missing__(self, piece) -> int:
+        self[piece] = code = len(self)
+        self.new.append(piece)
         return code
 
     def learn(self, ids: list[np.ndarray], sizes: np.ndarray) -> None:
@@ -80,7 +99,7 @@ class WordEncoder:
         if not self.words.new:
             return
         number = self.stems.__getitem__
-        parts = np.fromiter((number(part) for word in self.words.new for part in self._cut(word)), np.int64)
+        parts = np.fromiter((number(part) for word in self.words.new for part in self._cut(_written(word))), np.int64)
         ids, sizes = [], []
         for at in range(0, len(self.stems.new), 20_000):
             some = self.stems.new[at : at + 20_000]
@@ -100,7 +119,7 @@ class WordEncoder:
             self._forget()
         number = self.words.__getitem__
         words = [
-            np.fromiter(map(number, [t] if _OTHER_SPACE.search(t) or self._is_special(t) else _PIECE.findall(t)), np.int64)
+            np.fromiter(map(number, [(t,)] if _OTHER_SPACE.search(t) or self._is_special(t) else _pieces(t)), np.int64)
             for t in (t or "" for t in texts)
         ]
         self._learn()
