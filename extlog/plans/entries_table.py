@@ -32,7 +32,7 @@ from ..operators import headers as hd
 from ..operators import records as rc
 from ..operators.joins import SizedSide
 from ..sources import collection as col
-from . import client_files
+from . import client_files, erasure
 from .workspace import materialized
 
 LOG_SCHEMA = "file_id BIGINT, path STRING, landed_at TIMESTAMP, violation STRING, mark BIGINT"
@@ -111,7 +111,7 @@ class EntriesTable:
         log.select("file_id", "path", "landed_at", "violation", "mark").coalesce(1).write.mode("overwrite").parquet(self._dir("log", run))
 
     def path(self, name: str) -> str:
-        """The folder of one of the table's parts: ``data``, ``log``, ``clients`` or ``readers``."""
+        """The folder of one of the table's parts: ``data``, ``log``, ``clients``, ``readers`` or ``erased``."""
         return self._dir(name)
 
     def _file_system(self, path: str):
@@ -134,8 +134,8 @@ class EntriesTable:
         return []
 
     def write_rows(self, run: int, entries: DataFrame) -> None:
-        """Write a run's rows, which count once its log is written, too."""
-        rows = entries.select("file_id", "path", "line_no", "server_id", "datetime", "log")
+        """Write a run's rows, which count once its log is written, too; records of erased clients are left out."""
+        rows = erasure.without_erased(self, entries.select("file_id", "path", "line_no", "server_id", "datetime", "log"))
         if self.by_client:
             rows = client_files.gathered(rows)
         rows.write.mode("overwrite").parquet(self._dir("data", run))

@@ -70,11 +70,18 @@ def vacuum(table: EntriesTable) -> list[str]:
     held = {r.run for state in open_states(table) for r in table.in_force(state).select("run").distinct().collect()}
     stored = table.data().select("file_id", "run").distinct()
     replaced = stored.join(newest, ["file_id", "run"], "left_anti").select("run").distinct()
-    stale = sorted({r.run for r in replaced.collect()} - held)
+    return rewrite(table, sorted({r.run for r in replaced.collect()} - held))
+
+
+def rewrite(table: EntriesTable, stale: list[int]) -> list[str]:
+    """Write the rows of some runs that readers still find again, as a new run, and delete those runs.
+
+    Returns the folders left for others to delete.
+    """
     if not stale:
         return []
     last, mark = table.last_run()
-    kept = SizedSide(newest.where(F.col("run").isin(stale)))
+    kept = SizedSide(table.in_force().where(F.col("run").isin(stale)))
     rows = table.data().where(F.col("run").isin(stale)).join(kept.hinted(), ["file_id", "run"], "left_semi")
     if not rows.isEmpty():
         run = last + 1
