@@ -2,8 +2,9 @@
 
 A page is read into blocks: runs of text between block-level tags.  Each block gets
 a cost for being called boilerplate and one for being called content, from the
-elements it lies in, their class names, the share of its text that is links, and
-its length.  The costs are capacities from the source and to the sink; neighbouring
+elements it lies in, their class names, and a classifier of its text: its length, the share
+of it that is links, and whether it ends a sentence.  The classifier learns from blocks of the
+same pages whose elements or names already tell what they are.  The costs are capacities from the source and to the sink; neighbouring
 blocks and blocks of the same parent element are joined by smoothness edges.  The
 minimum cut is the cheapest labelling, and the blocks left on the source's side are
 the main text.
@@ -25,13 +26,16 @@ from collections import defaultdict, deque
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pandas as pd
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .tables import free_name, read
+from .tables import free_name, read, stored
 
 #: Elements whose text is never shown as text of the page.
 UNSEEN = frozenset("script style title template noscript textarea select option datalist object iframe svg canvas audio video head".split())
@@ -61,12 +65,31 @@ ROLES = {"navigation": -1, "banner": -1, "contentinfo": -1, "complementary": -1,
 ELEMENT, NAME, NEXT, SIBLING = 1000, 60, 12, 6
 #: What a boilerplate name costs: a long paragraph with main text on both sides outweighs it.
 BAD_NAME = 55
+#: The text alone never counts more than this against main text, or for it: a boilerplate name outweighs it.
+LEAST, MOST = -75, 35
+#: Capacity of one unit of the classifier's log-odds.
+UNIT = 10
+#: Pages, on average, that the classifier is fitted on.
+FIT_PAGES = 1000
 #: Elements that are parts of a run of paragraphs, not containers of one.
 PARAGRAPHS = frozenset("p pre h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote table tbody tr td th figure figcaption hr".split())
 
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
+class TextWeights(NamedTuple):
+    """What signs of a block's text count for main text, as capacities; the values here serve pages that tell nothing."""
+
+    length: float = 40
+    stop: float = 10
+    links: float = -60
+    start: float = -15
+
+    def lead(self, signs: tuple[float, float, float]) -> int:
+        """How much more it costs to call a text boilerplate than to call it content."""
+        return round(min(MOST, max(LEAST, self.start + sum(w * x for w, x in zip(self, signs)))))
+
+
 @dataclass
 class Element:
     """An open element: its tag, number, and what it says about the text in it."""
@@ -100,15 +123,25 @@ class Block:
     def text(self) -> str:
         return " ".join("".join(self.parts).split())
 
-    def costs(self, frames: tuple[int, ...] = ()) -> tuple[int, int]:
-        """What it costs to call the block boilerplate, and to call it content; names of ``frames`` don't count."""
+    def signs(self) -> tuple[float, float, float]:
+        """Length in tens of characters up to 400, as a share; whether a sentence ends it; tenths of it in links."""
         text = self.text
-        wordy = min(len(text), 400) // 10 + 10 * text.endswith((".", "!", "?", "…", "。"))
-        links = 60 * self.linked // max(1, sum(map(len, self.parts)))
+        links = 10 * self.linked // max(1, sum(map(len, self.parts))) / 10
+        return min(len(text), 400) // 10 / 40, float(text.endswith((".", "!", "?", "…", "。"))), links
+
+    def known(self, frames: tuple[int, ...]) -> bool | None:
+        """Whether elements and names alone make it main text; None if they don't tell."""
+        if self.boilerplate or any(n not in frames for n in self.named + self.forms):
+            return False
+        return True if self.content >= ELEMENT else None
+
+    def costs(self, frames: tuple[int, ...] = (), weights: TextWeights = TextWeights()) -> tuple[int, int]:
+        """What it costs to call the block boilerplate, and to call it content; names of ``frames`` don't count."""
+        lead = weights.lead(self.signs())
         boilerplate = self.boilerplate + 3 * ELEMENT * any(n not in frames for n in self.forms)
         if any(n not in frames for n in self.named):
-            return wordy, boilerplate + BAD_NAME + links + 15
-        return self.content + wordy, boilerplate + links + 15
+            return max(lead, 0), boilerplate + BAD_NAME + max(-lead, 0)
+        return self.content + max(lead, 0), boilerplate + max(-lead, 0)
 
 
 class PageReader(HTMLParser):
@@ -298,24 +331,57 @@ def source_side(costs: list[tuple[int, int]], edges: dict[tuple[int, int], int])
     return [bool(s) for s in side]
 
 
-def main_text(html: str | None) -> str:
-    """The main text of one page: its content blocks in page order, one per line."""
+def page_blocks(html: str | None) -> list[Block]:
+    """The blocks of a page that hold text."""
     reader = PageReader()
     reader.feed(html or "")
     reader.close()
-    blocks = [b for b in reader.blocks if b.text]
+    return [b for b in reader.blocks if b.text]
+
+
+def main_text(html: str | None, weights: TextWeights = TextWeights()) -> str:
+    """The main text of one page: its content blocks in page order, one per line."""
+    blocks = page_blocks(html)
     around = frames(blocks)
-    keep = source_side([b.costs(around) for b in blocks], smoothness(blocks))
+    keep = source_side([b.costs(around, weights) for b in blocks], smoothness(blocks))
     return "\n".join(b.text for b, k in zip(blocks, keep) if k)
 
 
-def with_main_text(pages: DataFrame, name: str, html: str = "html") -> DataFrame:
-    """``pages`` with the main text of each as a column ``name``."""
+def fitted_weights(pages: DataFrame, html: str = "html") -> TextWeights:
+    """Weights of a logistic regression on blocks that elements and names label, from about FIT_PAGES pages.
+
+    Blocks are counted by their signs, which take few different values, so the table that the
+    regression reads stays small.  Pages whose blocks are all of one kind, or unlabelled, give the weights set by default.
+    """
+
+    def labelled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for page in batch["html"]:
+                blocks = page_blocks(page)
+                around = frames(blocks)
+                rows += [(*b.signs(), float(known)) for b in blocks if (known := b.known(around)) is not None]
+            yield pd.DataFrame(rows, columns=["length", "stop", "links", "label"], dtype="float64")
+
+    texts = pages.select(F.col(html).alias("html"))
+    share = min(1.0, FIT_PAGES / max(1, texts.count()))
+    blocks = texts.sample(share, seed=1).mapInPandas(labelled, "length double, stop double, links double, label double")
+    counts = stored(blocks.groupBy("length", "stop", "links", "label").agg(F.count(F.lit(1)).cast("double").alias("n")), "labelled-blocks")
+    if counts.select("label").distinct().count() < 2:
+        return TextWeights()
+    signs = VectorAssembler(inputCols=["length", "stop", "links"], outputCol="signs").transform(counts)
+    model = LogisticRegression(featuresCol="signs", weightCol="n", regParam=0.01).fit(signs)
+    return TextWeights(*(UNIT * float(w) for w in (*model.coefficients, model.intercept)))
+
+
+def with_main_text(pages: DataFrame, name: str, html: str = "html", weights: TextWeights | None = None) -> DataFrame:
+    """``pages`` with the main text of each as a column ``name``; ``weights`` are fitted to the pages unless given."""
+    weights = weights or fitted_weights(pages, html)
 
     @F.pandas_udf(T.StringType())
     def extract(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in texts:
-            yield batch.map(main_text, na_action=None)
+            yield batch.map(lambda page: main_text(page, weights), na_action=None)
 
     return pages.withColumn(name, extract.asNondeterministic()(F.col(html)))
 

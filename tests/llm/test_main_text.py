@@ -72,3 +72,18 @@ def test_table_of_pages(spark, tmp_path):
     got = main_text.page_texts(spark, str(tmp_path)).collect()
     assert sorted(r.n_chars for r in got) == [0, 0, 57, 57]
     assert all(len(r.text) == r.n_chars for r in got)
+
+
+def test_classifier_learns_from_marked_pages_to_read_unmarked_ones(spark):
+    rnd = random.Random(9)
+    words = lambda n: " ".join("".join(rnd.choices("aeioulmnrst", k=5)) for _ in range(n))
+    texts = [[words(rnd.randrange(20, 60)) + "." for _ in range(4)] for _ in range(60)]
+    menus = [[f"<a href=/{i}>{words(2)}</a>" for i in range(6)] for _ in texts]
+    page = lambda menu, text, nav, article: f"<{nav}>{''.join(f'<div>{m}</div>' for m in menu)}</{nav}><{article}>{''.join(f'<p>{t}</p>' for t in text)}</{article}>"
+    marked = spark.createDataFrame([(page(m, t, "nav", "article"), 1) for m, t in zip(menus[:40], texts)] + [(None, 2), ("", 3)], "html string, label int")
+    weights = main_text.fitted_weights(marked)
+    assert weights != main_text.TextWeights() and weights.length > 0 > weights.links
+    for menu, text in zip(menus[40:], texts[40:]):
+        assert main_text.main_text(page(menu, text, "div", "div"), weights) == "\n".join(text)
+    assert main_text.fitted_weights(marked.limit(0)) == main_text.TextWeights()
+    assert main_text.with_main_text(marked.limit(0), "text").collect() == []
