@@ -15,8 +15,8 @@ from functools import cache
 import numpy as np
 
 END_ID = 2
-#: Distinct words kept by a worker before it starts over.
-MOST_WORDS = 2_000_000
+#: Distinct words kept by a worker before it starts over: about 400 bytes each, so 200 MB.
+MOST_WORDS = 500_000
 
 #: A word with the spaces and line ends before it; no token reaches over such a border.
 _PIECE = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
