@@ -99,8 +99,8 @@ class EntriesTable:
         shipped = col.table(spark, tables_dir, "log_lines").join(ids.hinted().select("file_id", "path"), "file_id")
         servers = col.table(spark, tables_dir, "log_servers")
         outline = hd.outline(col.with_options(col.shipped_lines(shipped), servers))
-        headers = hd.header_catalog(outline)
-        entries = rc.entries(col.with_options(col.distinct_lines(shipped), servers), outline, keep=("path", "server_id"))
+        headers = materialized(hd.header_catalog(outline))
+        entries = rc.entries(col.with_options(col.distinct_lines(shipped), servers), outline, keep=("path", "server_id"), headers=headers)
         self.write_rows(run, entries)
         bad = headers.select("file_id", hd.violation(headers).alias("violation"))
         log = ids.df.join(bad, "file_id", "left").withColumn("mark", F.lit(mark).cast("bigint"))
