@@ -33,7 +33,7 @@ from ..operators import records as rc
 from ..operators.joins import SizedSide
 from ..sources import collection as col
 from . import client_files, erasure
-from .workspace import materialized
+from .workspace import materialized, run_dir
 
 LOG_SCHEMA = "file_id BIGINT, path STRING, landed_at TIMESTAMP, violation STRING, mark BIGINT"
 DATA_SCHEMA = "file_id BIGINT, path STRING, line_no INT, server_id BIGINT, datetime TIMESTAMP, log MAP<STRING, STRING>"
@@ -91,12 +91,16 @@ class EntriesTable:
             "path", "line_no", "server_id", "datetime", "log"
         )
 
-    def commit_run(self, run: int, tables_dir: str, deliveries: DataFrame, mark: int | None) -> None:
-        """Parse ``deliveries`` (manifest rows) as run ``run``: write its rows, then its log."""
+    def commit_run(self, run: int, tables_dir: str, deliveries: DataFrame, mark: int | None, lines: DataFrame | None = None) -> None:
+        """Parse ``deliveries`` (manifest rows) as run ``run``: write its rows, then its log.
+
+        ``lines`` are rows of ``log_lines`` that hold all lines of these deliveries; by default the whole table.
+        """
         spark = self.spark
         ids = SizedSide(deliveries.select("file_id", "path", "landed_at"))
         # Only this run's deliveries are de-duplicated, not the whole history.
-        shipped = col.table(spark, tables_dir, "log_lines").join(ids.hinted().select("file_id", "path"), "file_id")
+        lines = col.table(spark, tables_dir, "log_lines") if lines is None else lines
+        shipped = lines.join(ids.hinted().select("file_id", "path"), "file_id")
         servers = col.table(spark, tables_dir, "log_servers")
         outline = hd.outline(col.with_options(col.shipped_lines(shipped), servers))
         headers = materialized(hd.header_catalog(outline))
@@ -149,28 +153,46 @@ class EntriesTable:
         return self.log().where(F.col("violation").isNotNull()).select("file_id", "path", "violation").dropDuplicates(["file_id"])
 
 
-def ingest_next_day(spark: SparkSession, tables_dir: str, table: EntriesTable) -> bool:
-    """One incremental run: the deliveries of the next UTC landing day after the mark.
+def landed_after(files: DataFrame, mark: int | None) -> DataFrame:
+    """The manifest rows that landed after a high-water mark; all of them without one."""
+    return files if mark is None else files.where(F.unix_micros("landed_at") > F.lit(mark))
+
+
+def lines_by_day(spark: SparkSession, tables_dir: str, files: DataFrame) -> DataFrame:
+    """The lines of the given deliveries, kept in one folder per UTC ``landing_day``, so that a run reads its day only."""
+    days = SizedSide(files.select("file_id", tp.utc_day("landed_at").alias("landing_day")).distinct())
+    path = run_dir(spark, "landed-lines")
+    lines = col.table(spark, tables_dir, "log_lines").join(days.hinted(), "file_id")
+    lines.write.partitionBy("landing_day").parquet(path)
+    return spark.read.schema(lines.schema).parquet(path)
+
 
-    Returns False when no delivery is left.
+def ingest_next_day(spark: SparkSession, tables_dir: str, table: EntriesTable, files: DataFrame, lines: DataFrame) -> bool:
+    """One incremental run: the deliveries among ``files`` of the next UTC landing day after the mark.
+
+    ``lines`` are :func:`lines_by_day` of the files.  Returns False when no delivery is left.
     """
     run, mark = table.last_run()
-    files = col.table(spark, tables_dir, "log_files")
-    pending = files if mark is None else files.where(F.unix_micros("landed_at") > F.lit(mark))
+    pending = landed_after(files, mark)
     day = pending.agg(F.min(tp.utc_day("landed_at")).alias("d")).first()["d"]
     if day is None:
         return False
     todo = pending.where(tp.utc_day("landed_at") == F.lit(day))
     new_mark = todo.agg(F.max(F.unix_micros("landed_at"))).first()[0]
-    table.commit_run(run + 1, tables_dir, todo, int(new_mark))
+    table.commit_run(run + 1, tables_dir, todo, int(new_mark), lines.where(F.col("landing_day") == F.lit(day)).drop("landing_day"))
     return True
 
 
 def ingest_incrementally(spark: SparkSession, tables_dir: str, root: str, max_runs: int | None = None) -> EntriesTable:
-    """Run daily increments until every delivery is in (or ``max_runs`` runs were made)."""
+    """Run daily increments until every delivery is in (or ``max_runs`` runs were made).
+
+    Deliveries that land meanwhile are left to the next call.
+    """
     table = EntriesTable(spark, root)
+    files = materialized(landed_after(col.table(spark, tables_dir, "log_files"), table.last_run()[1]))
+    lines = lines_by_day(spark, tables_dir, files)
     n = 0
-    while (max_runs is None or n < max_runs) and ingest_next_day(spark, tables_dir, table):
+    while (max_runs is None or n < max_runs) and ingest_next_day(spark, tables_dir, table, files, lines):
         n += 1
     return table
 

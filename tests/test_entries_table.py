@@ -2,6 +2,7 @@
 
 import os
 import uuid
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
@@ -48,3 +49,27 @@ def test_backfill_and_merge_keep_the_table(spark, data_dir, tmp_path):
     et.merge_redeliveries(spark, sf, table)
     assert table.last_run() == merged
     _same(table.entries(), full, str(tmp_path / "cmp"))
+
+
+def test_a_daily_run_reads_the_lines_of_its_day_only(spark, tmp_path):
+    tables, rest = str(tmp_path / "tables"), str(tmp_path / "without-lines")
+    days = [datetime(2026, 3, 1), datetime(2026, 3, 2)]
+    files = spark.createDataFrame(
+        [(f, f"{f}.log", 1, None, None, at, 4) for f, at in enumerate(days)],
+        "file_id long, path string, server_id long, codec string, size_bytes long, landed_at timestamp, line_count int")
+    servers = spark.createDataFrame(
+        [(1, "web", 1, "test", "space", None, False)],
+        "server_id long, host string, site_id long, software string, sep string, zone string, require_date boolean")
+    for folder in (tables, rest):
+        servers.write.parquet(f"{folder}/log_servers.parquet")
+    text = ["#Version: 1.0", "#Fields: time cs-uri-stem", "#Date: 2026-03-01 00:00:00", "10:00:00 /page"]
+    spark.createDataFrame(
+        [(f, no, line, 1, at) for f, at in enumerate(days) for no, line in enumerate(text, 1)],
+        "file_id long, line_no int, line string, server_id long, received_at timestamp").write.parquet(f"{tables}/log_lines.parquet")
+
+    lines = et.lines_by_day(spark, tables, files)
+    table = et.EntriesTable(spark, str(tmp_path / "table"))
+    # The whole table of lines is not there for the runs.
+    assert [et.ingest_next_day(spark, rest, table, files, lines) for _ in range(3)] == [True, True, False]
+    assert sorted((r.path, r.line_no) for r in table.entries().collect()) == [("0.log", 4), ("1.log", 4)]
+    assert len([name for name in os.listdir(lines.inputFiles()[0].removeprefix("file://").split("/landing_day=")[0]) if "=" in name]) == 2
