@@ -11,8 +11,9 @@ from ..functions import fields as fd
 from ..functions import logformat as lf
 from ..functions.addresses import shortened_address
 from ..operators.joins import SizedSide
+from ..operators.records import ERROR_KEY
 from ..sources import log_writer
-from .ingest import Collection, chosen
+from .ingest import ENTRY_COLUMNS, Collection, chosen
 from .workspace import run_dir
 
 USER_NAME = "cs-username"
@@ -24,10 +25,14 @@ def compact(spark: SparkSession, tables_dir: str, out_dir: str, most_records: in
     ``out_dir/files`` holds the log files, ``out_dir/errors`` the raw lines of error records
     with their path and line number.  Values stay verbatim.
     """
-    c = Collection(spark, tables_dir)
+    # Counting, writing and setting errors apart each read the entries, so they are parsed once and kept.
+    parsed = run_dir(spark, "parsed")
+    Collection(spark, tables_dir).entries.select(*ENTRY_COLUMNS).write.option("compression", "zstd").parquet(parsed)
+    entries = spark.read.parquet(parsed)
     files = os.path.join(out_dir, "files")
-    log_writer.write_log_files(c.valid().select("path", "line_no", "server_id", "datetime", "log"), files, most_records)
-    c.errors().select("path", "line_no", "line").write.parquet(os.path.join(out_dir, "errors"))
+    log_writer.write_log_files(entries.where(F.col("datetime").isNotNull()), files, most_records)
+    errors = entries.where(F.col("datetime").isNull())
+    errors.select("path", "line_no", F.try_element_at("log", F.lit(ERROR_KEY)).alias("line")).write.parquet(os.path.join(out_dir, "errors"))
     return log_writer.read_log_files(spark, files)
 
 

@@ -5,6 +5,7 @@ import os
 import random
 import re
 from collections import Counter
+from datetime import datetime
 
 import pandas as pd
 import pytest
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from extlog.functions.addresses import shortened_address
 from extlog.plans import sharing
+from extlog.sources import collection as col
 from extlog.sources import log_writer
 from tests import bruteforce as bf
 from tests.test_ingest_bruteforce import expected_entries
@@ -36,6 +38,33 @@ def test_merged_files_read_back_unchanged(spark, data_dir, tmp_path, name):
     }
 
 
+def test_merging_parses_each_line_once(spark, tmp_path, monkeypatch):
+    tables, at = str(tmp_path / "tables"), datetime(2026, 3, 1)
+    lines = ["#Version: 1.0", "#Fields: date time cs-uri-stem", "2026-03-01 10:00:00 /a", "2026-03-01 10:00:01 /b", "broken"]
+    spark.createDataFrame([(1, n, line, 1, at) for n, line in enumerate(lines, 1)],
+                          "file_id long, line_no int, line string, server_id long, received_at timestamp").write.parquet(f"{tables}/log_lines.parquet")
+    spark.createDataFrame([(1, "a.log", 1, None, None, at, 5)],
+                          "file_id long, path string, server_id long, codec string, size_bytes long, landed_at timestamp, line_count int").write.parquet(f"{tables}/log_files.parquet")
+    spark.createDataFrame([(1, "web", 1, "test", "space", None, False)],
+                          "server_id long, host string, site_id long, software string, sep string, zone string, require_date boolean").write.parquet(f"{tables}/log_servers.parquet")
+    read, table = spark.sparkContext.accumulator(0), col.table
+
+    def note(line):
+        read.add(1)
+        return line
+
+    noted = F.udf(note, "string").asNondeterministic()
+
+    def counted(spark, tables_dir, name):
+        df = table(spark, tables_dir, name)
+        return df.withColumn("line", noted("line")) if name == "log_lines" else df
+
+    monkeypatch.setattr(col, "table", counted)
+    assert sharing.compact(spark, tables, str(tmp_path / "out")).count() == 2
+    assert [r.line for r in spark.read.parquet(str(tmp_path / "out/errors")).collect()] == ["broken"]
+    assert read.value == 2 * len(lines)  # for the headers, then for the records
+
+
 def test_odd_values_and_names_survive(spark, tmp_path):
     logs = [{"": "x", "a:": "", "b": 'say "hi"'}, {"": "\ttab", "a:": "#", "b": "a\rb"}, {"": '"', "a:": " ", "b": "é é"}, {}]
     rows = [("f", i, 3, i, log) for i, log in enumerate(logs * 50)]
