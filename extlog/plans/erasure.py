@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from typing import TYPE_CHECKING
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.joins import SizedSide
@@ -34,18 +34,39 @@ def erased_clients(table: EntriesTable) -> DataFrame:
     return table.spark.read.schema("client string").parquet(table.path(LIST)).distinct()
 
 
+def _pieces() -> Column:
+    """What of a record may be a client's address: the values of its fields, or the pieces of an error record's line."""
+    return F.when(F.col("datetime").isNotNull(), F.map_values("log")).otherwise(F.split(F.try_element_at("log", F.lit(ERROR_KEY)), '[ \t"]'))
+
+
 def records_of(rows: DataFrame, clients: SizedSide, *keep: str) -> DataFrame:
     """The ``keep`` columns of rows that belong to any of the clients, each combination once."""
-    pieces = F.when(F.col("datetime").isNotNull(), F.map_values("log")).otherwise(F.split(F.try_element_at("log", F.lit(ERROR_KEY)), '[ \t"]'))
-    held = rows.select(*keep, F.explode(pieces).alias("client")).withColumn("client", F.lower("client"))
+    held = rows.select(*keep, F.explode(_pieces()).alias("client")).withColumn("client", F.lower("client"))
     return held.join(clients.hinted(), "client", "left_semi").select(*keep).distinct()
 
 
+def _without_listed(rows: DataFrame, clients: DataFrame) -> DataFrame:
+    """``rows`` without the records of a few clients, in one pass that moves no row.
+
+    Every task gets the clients as one array, each at a place that follows from its address.
+    """
+    places = max(1, clients.count())
+    place = lambda client: F.pmod(F.xxhash64(client), F.lit(places)).cast("int")
+    at = clients.sparkSession.range(places).select(F.col("id").cast("int").alias("place"))
+    held = at.join(clients.withColumn("place", place("client")), "place", "left").groupBy("place").agg(F.collect_list("client").alias("clients"))
+    listed = held.agg(F.array_sort(F.collect_list(F.struct("place", "clients"))).alias("_listed"))
+    found = F.exists(F.transform(_pieces(), F.lower), lambda p: F.array_contains(F.get("_listed", place(p))["clients"], p))
+    return rows.join(F.broadcast(listed), found, "left_anti")
+
+
 def without_erased(table: EntriesTable, rows: DataFrame) -> DataFrame:
     """``rows`` without the records of erased clients."""
     if not table.exists(LIST):
         return rows
-    gone = SizedSide(records_of(rows, SizedSide(erased_clients(table)), "file_id", "line_no"))
+    clients = SizedSide(erased_clients(table))
+    if clients.small:
+        return _without_listed(rows, clients.df)
+    gone = SizedSide(records_of(rows, clients, "file_id", "line_no"))
     return rows.join(gone.hinted(), ["file_id", "line_no"], "left_anti")
 
 

@@ -3,8 +3,10 @@
 import os
 import re
 from collections import Counter
+from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from extlog.plans import entries_table as et
 from extlog.plans import erasure, vacuum
@@ -54,3 +56,22 @@ def test_erased_clients_stay_away(spark, data_dir, tmp_path):
     runs = os.listdir(table.path("data"))
     assert erasure.erase(table, requests) == [] and os.listdir(table.path("data")) == runs
     assert erasure.erase(table, requests.limit(0)) == [] and keyed(table.entries()) == left
+
+
+def test_rows_are_worked_out_once_for_erased_clients(spark, tmp_path):
+    table = et.EntriesTable(spark, str(tmp_path / "table"))
+    spark.createDataFrame([("10.0.0.1",), ("fe80::a",)], "client string").write.parquet(table.path(erasure.LIST))
+    made = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def noted(text):
+        made.add(1)
+        return text
+
+    at = datetime(2026, 3, 1)
+    rows = [(1, at, "c-ip", "10.0.0.1"), (2, at, "c-ip", "10.0.0.11"), (3, at, "x", "FE80::A"), (4, at, "c-ip", None),
+            (5, None, "_error", 'cut "10.0.0.1" off'), (6, None, "_error", "10.0.0.1x")]
+    df = spark.createDataFrame(rows, "line_no int, datetime timestamp, name string, value string")
+    df = df.select(F.lit(1).alias("file_id"), "line_no", "datetime", F.create_map("name", noted("value")).alias("log"))
+    assert sorted(r.line_no for r in erasure.without_erased(table, df).collect()) == [2, 4, 6]
+    assert made.value == len(rows)
