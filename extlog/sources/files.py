@@ -28,18 +28,19 @@ from ..operators.joins import SizedSide
 from ..plans.workspace import run_dir
 
 
-def text_lines(spark: SparkSession, paths, *, id_column: str | None = None) -> DataFrame:
+def text_lines(spark: SparkSession, paths, *, id_column: str | None = None, piece_bytes: int | None = None) -> DataFrame:
     """Lines of log files: ``file_id, path, line_no, line`` and any discovered partition columns.
 
     ``paths`` is a path, glob, folder or list of them.  ``file_id`` is the file's
     path, or the value of ``id_column`` when the files sit in partition folders
     naming their id (``.../file_id=7/part-0.gz``).  A byte-order mark before the
-    first line is removed.
+    first line is removed.  Plain files are read in pieces of at most ``piece_bytes``, if given.
     """
-    return positioned_lines(spark.read.text([paths] if isinstance(paths, str) else list(paths)), id_column=id_column)
+    text = spark.read.text([paths] if isinstance(paths, str) else list(paths))
+    return positioned_lines(text, id_column=id_column, piece_bytes=piece_bytes)
 
 
-def positioned_lines(raw: DataFrame, *, id_column: str | None = None) -> DataFrame:
+def positioned_lines(raw: DataFrame, *, id_column: str | None = None, piece_bytes: int | None = None) -> DataFrame:
     """As :func:`text_lines`, from a text source that was set up by the caller."""
     spark = raw.sparkSession
     extra = [c for c in raw.columns if c != "value"]
@@ -51,7 +52,15 @@ def positioned_lines(raw: DataFrame, *, id_column: str | None = None) -> DataFra
         F.monotonically_increasing_id().alias("_row"),
     )
     written = run_dir(spark, "text-lines")
-    raw.write.option("compression", "zstd").parquet(written)
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    if piece_bytes:
+        spark.conf.set(key, str(piece_bytes))
+    try:
+        raw.write.option("compression", "zstd").parquet(written)
+    finally:
+        if piece_bytes:  # later reads of the written lines go by the session's size again
+            spark.conf.set(key, before)
     raw = spark.read.schema(raw.schema).parquet(written)
     pieces = raw.groupBy("path", "_piece").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy("path").orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)

@@ -60,6 +60,18 @@ def test_pieces_may_change_between_planning_and_reading(spark, tmp_path):
         spark.conf.set(setting, before)
 
 
+def test_only_the_text_is_read_in_small_pieces(spark, tmp_path):
+    folder = tmp_path / "logs" / "server_id=1" / "file_id=7"
+    folder.mkdir(parents=True)
+    (folder / "a.log").write_text(HEADER + "".join(map(record, range(3000))))
+    pieces = -(-(folder / "a.log").stat().st_size // 2048)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    lines = files.text_lines(spark, str(tmp_path / "logs"), id_column="file_id", piece_bytes=2048)
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before
+    assert len(lines.inputFiles()) > pieces / 2 > lines.rdd.getNumPartitions()
+    assert [r.line_no for r in lines.select("line_no", "line").where("line LIKE '%/%'").orderBy("line_no").collect()] == list(range(3, 3003))
+
+
 def test_reports_see_files_landed_in_the_same_session(spark, tmp_path):
     root = str(tmp_path)
     ts = "2026-03-01 12:00:00"
