@@ -100,3 +100,11 @@ def test_values_with_a_trailing_line_end_are_invalid(spark, end):
     got = row.select(tp.time_of_day("t").isNull(), tp.parse_date("d").isNull(), fd.digits("n").isNull(),
                      fd.status_class("s") == "other", fd.ipv4_number("ip").isNull()).first()
     assert all(got)
+
+
+def test_folders_with_the_same_options_are_read_together(spark, tmp_path):
+    for name in ("one", "deeper/two b"):
+        write_folder(tmp_path / name)
+    folders = [f"file://{tmp_path}/one", f"{tmp_path}/deeper/two b/"]
+    count = {r.path: r["count"] for r in parsing.read_log_folder(spark, folders).groupBy("path").count().collect()}
+    assert count == {"plain.log": 6002, "site a+b/é %41.log.gz": 4, "x.log.bz2": 2}
