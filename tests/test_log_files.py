@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from extlog.functions import fields as fd
 from extlog.functions import timeparse as tp
+from extlog.operators import headers
 from extlog.plans import parsing, reports
 from extlog.sources import files
 
@@ -108,3 +109,12 @@ def test_folders_with_the_same_options_are_read_together(spark, tmp_path):
     folders = [f"file://{tmp_path}/one", f"{tmp_path}/deeper/two b/"]
     count = {r.path: r["count"] for r in parsing.read_log_folder(spark, folders).groupBy("path").count().collect()}
     assert count == {"plain.log": 6002, "site a+b/é %41.log.gz": 4, "x.log.bz2": 2}
+
+
+def test_directives_are_parsed_once_per_outline(spark):
+    lines = ["#Version: 1.0", "#Date: 2026-03-01 10:00:00", "#Fields: time", "10:00:01", "#Date: soon", "#odd"]
+    table = spark.createDataFrame([(1, no, line) for no, line in enumerate(lines, 1)], "file_id long, line_no int, line string")
+    outline = headers.outline(table)
+    found = {r.line_no: (r.name, r.value, r.date_directive and str(r.date_directive)) for r in outline.where("line is not null").collect()}
+    assert found == {1: ("#Version", "1.0", None), 2: ("#Date", "2026-03-01 10:00:00", "2026-03-01 10:00:00"),
+                     3: ("#Fields", "time", None), 5: ("#Date", "soon", None), 6: (None, None, None)}
