@@ -4,6 +4,8 @@ import hashlib
 import random
 from collections import Counter
 
+import numpy as np
+
 from extlog.llm import repeats
 
 
@@ -59,3 +61,13 @@ def test_no_rows(spark):
 def test_a_single_string_has_two_independent_hashes():
     core, span = repeats.names(b"x" * 1000, 300, 5, 5, 5, 5, 400)
     assert core != span
+
+
+def test_every_string_picks_the_first_gram_with_the_least_hash():
+    rnd = random.Random(3)
+    for n, width, gram in ((400, 400, 128), (3000, 400, 128), (900, 135, 128), (900, 20, 20)):
+        for letters in (b"x", b"ab", bytes(range(256))):
+            text = bytes(rnd.choices(letters, k=n))
+            hashes = [int(h) >> 34 for h in repeats.gram_hashes(np.frombuffer(text, np.uint8), gram)]
+            picked = sorted((at - back, at) for at, low, high in repeats.anchors(text, width, gram) for back in range(low, high + 1))
+            assert picked == [(i, min(range(i, i + width - gram + 1), key=hashes.__getitem__)) for i in range(n - width + 1)]
